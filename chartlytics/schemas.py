@@ -27,6 +27,13 @@ DOCUMENT = T.StructType(
     ]
 )
 
+# DDL forms, for readers that take a schema string.
+ENTRY_DDL = (
+    "struct<song:string,artist:string,this_week:int,last_week:int,"
+    "peak_position:int,weeks_on_chart:int>"
+)
+DOCUMENT_DDL = f"date string, data array<{ENTRY_DDL}>"
+
 # The clean entries table, in column order.
 ENTRIES_COLUMNS = [
     "chart",
