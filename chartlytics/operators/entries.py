@@ -116,7 +116,7 @@ def derive_date_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def _typed_entries(documents: DataFrame) -> DataFrame:
+def typed_entries(documents: DataFrame) -> DataFrame:
     """Clean, typed entries of the given documents, keeping rows with a rank and a date.
 
     The date is parsed once per document, before the explode.
@@ -146,7 +146,7 @@ def filter_valid_entries(files: DataFrame) -> DataFrame:
 
     Ranks 0, negative or above 100 are kept; duplicates are kept.
     """
-    return _typed_entries(valid_documents(files))
+    return typed_entries(valid_documents(files))
 
 
 def entries_table(files: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def entries_table(files: DataFrame) -> DataFrame:
     Columns: chart, source_file, chart_date, song, artist, this_week,
     last_week, peak_position, weeks_on_chart, year, month.
     """
-    return _typed_entries(current_documents(files))
+    return typed_entries(current_documents(files))
 
 
 def entries_from_archive(archive: DataFrame) -> DataFrame:

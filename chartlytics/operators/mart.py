@@ -23,15 +23,20 @@ from chartlytics.sources.tracks import first_hit_track_id, with_response_items
 DOCUMENT_ORDER = ["week", "chart", "source_file"]
 
 
-def _is_rank_one(rank) -> F.Column:
-    # A JSON number equal to 1, or true; the text "1" does not count.
+def is_rank_one(rank: F.Column) -> F.Column:
+    """A JSON number equal to 1, or true; the text "1" does not count."""
     return (F.try_variant_get(rank, "$", "double") == F.lit(1.0)) & ~is_json_string(rank)
 
 
+def first_rank_one(entries: F.Column) -> F.Column:
+    """The first entry of a document whose this_week is rank one; null when there is none."""
+    return F.get(F.filter(entries, lambda e: is_rank_one(e["this_week"])), 0)
+
+
 def weekly_number_ones_ordered(files: DataFrame) -> DataFrame:
     """Weekly number ones with their document order keys (week, source_file)."""
     docs = current_documents(files)
-    first = F.get(F.filter("entries", lambda e: _is_rank_one(e["this_week"])), 0)
+    first = first_rank_one(F.col("entries"))
     return (
         docs.select(
             "chart",

@@ -12,8 +12,6 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlytics.schemas import ENTRY_FIELDS
-
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -42,18 +40,6 @@ def write_csv(df: DataFrame, out: str, single_file: bool = True) -> None:
     )
 
 
-def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a CSV written by write_csv back with the given schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-
-
 def write_chart_documents(archive: DataFrame, out: str) -> None:
     """One JSON document {date, data} per chart week under <out>/weeks/chart=<c>/week=<d>/.
 
@@ -83,15 +69,6 @@ def write_chart_documents(archive: DataFrame, out: str) -> None:
     )
 
 
-def read_chart_documents(spark, out: str, document_schema: str) -> DataFrame:
-    """Read the per-week documents written by write_chart_documents: chart, date, data."""
-    return (
-        spark.read.schema(f"{document_schema}, chart string, week string")
-        .json(f"{out}/weeks")
-        .select("chart", "date", "data")
-    )
-
-
 def _framed_lines(rows: DataFrame, group: list[str], order: list[Column], value: Column) -> DataFrame:
     """Lines that together form one JSON array per group: '[' first, ',' between, ']' last."""
     w = Window.partitionBy(*group).orderBy(*order)
@@ -122,16 +99,6 @@ def export_archive_arrays(archive: DataFrame, out: str) -> None:
     lines.write.mode("overwrite").partitionBy("chart").text(out)
 
 
-def read_archive_arrays(spark, path: str, document_schema: str) -> DataFrame:
-    """Read archive arrays back: one row per document, chart from the file's folder."""
-    return (
-        spark.read.schema(f"{document_schema}, chart string")
-        .option("multiLine", True)
-        .json(path)
-        .select("chart", "date", "data")
-    )
-
-
 def export_date_index(archive: DataFrame, out: str) -> None:
     """Write each chart's distinct dates, ascending, as one JSON array of strings per chart."""
     dates = archive.select("chart", "date").distinct()
@@ -141,12 +108,6 @@ def export_date_index(archive: DataFrame, out: str) -> None:
     lines.write.mode("overwrite").partitionBy("chart").text(out)
 
 
-def read_date_index(spark, path: str) -> DataFrame:
-    """Read date index arrays back: one row per (chart, date)."""
-    files = spark.read.schema("value string, chart string").option("wholetext", True).text(path)
-    return files.select("chart", F.explode(F.from_json("value", "array<string>")).alias("date"))
-
-
 def write_archive(archive: DataFrame, out: str) -> None:
     """Save the archive as Parquet under <out>/archive and its date index under <out>/index."""
     archive.write.mode("overwrite").partitionBy("chart").parquet(f"{out}/archive")
@@ -173,12 +134,3 @@ def write_envelope(rows: DataFrame, order: list[Column | str], out: str, header:
     if lines.isEmpty():
         lines = rows.sparkSession.range(1).select(F.lit(prefix + "]}").alias("value"))
     lines.coalesce(1).write.mode("overwrite").text(out)
-
-
-def read_envelope(spark, path: str, schema: str) -> DataFrame:
-    """Read an envelope file back as one row."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def entry_struct_fields() -> list[str]:
-    return list(ENTRY_FIELDS)

@@ -11,3 +11,11 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table `name` under `root`."""
     return spark.read.parquet(table_path(root, name))
+
+
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching the table `name` under `root`, whether a file or a folder.
+
+    File stream sources need a folder or a pattern, not a single file.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
