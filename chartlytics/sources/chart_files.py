@@ -49,7 +49,7 @@ def _is_single_object(content: Column) -> Column:
 
 
 def landed_documents(files: DataFrame) -> DataFrame:
-    """Parse every '.json' landed file.
+    """Parse every '.json' landed file, once.
 
     Columns: chart, source_file, week (the date folder of the path), landed_at,
     length, valid, date_value (VARIANT or null when missing), entries (array of
@@ -57,38 +57,40 @@ def landed_documents(files: DataFrame) -> DataFrame:
 
     A document is valid when its content is exactly one JSON object whose data
     is missing or an array of JSON objects.
+
+    The parsed columns are emitted through a one-row generator: Catalyst
+    cannot push a later filter on `valid` below it, so the parse is never
+    copied into a pushed-down filter and each file is parsed exactly once.
     """
-    doc = F.try_parse_json(F.col("content"))
-    data_value = F.variant_get(F.col("doc"), "$.data", "variant")
-    items = F.try_variant_get(F.col("doc"), "$.data", ENTRY_VALUES)
-    data_ok = data_value.isNull() | (
-        items.isNotNull() & F.forall(items, lambda e: e.isNotNull())
+    parsed = files.where(has_suffix(F.col("path"), ".json")).select(
+        "chart",
+        F.col("path").alias("source_file"),
+        date_folder(F.col("path")).alias("week"),
+        "landed_at",
+        "length",
+        _is_single_object(F.col("content")).alias("_object"),
+        F.try_parse_json(F.col("content")).alias("_doc"),
     )
-    return (
-        files.where(has_suffix(F.col("path"), ".json"))
-        .select(
-            "chart",
-            F.col("path").alias("source_file"),
-            date_folder(F.col("path")).alias("week"),
-            "landed_at",
-            "length",
-            _is_single_object(F.col("content")).alias("_object"),
-            doc.alias("doc"),
-        )
-        .select(
-            "chart",
-            "source_file",
-            "week",
-            "landed_at",
-            "length",
-            (F.col("doc").isNotNull() & F.coalesce(F.col("_object"), F.lit(False)) & data_ok).alias(
-                "valid"
-            ),
-            F.variant_get(F.col("doc"), "$.date", "variant").alias("date_value"),
-            F.when(data_value.isNull(), F.array().cast(ENTRY_VALUES))
-            .otherwise(items)
-            .alias("entries"),
-        )
+    fields = parsed.select(
+        "chart",
+        "source_file",
+        "week",
+        "landed_at",
+        "length",
+        (F.col("_doc").isNotNull() & F.coalesce(F.col("_object"), F.lit(False))).alias("_parsed"),
+        F.variant_get(F.col("_doc"), "$.date", "variant").alias("_date"),
+        F.variant_get(F.col("_doc"), "$.data", "variant").isNull().alias("_no_data"),
+        F.try_variant_get(F.col("_doc"), "$.data", ENTRY_VALUES).alias("_items"),
+    )
+    items = F.col("_items")
+    data_ok = F.col("_no_data") | (items.isNotNull() & F.forall(items, lambda e: e.isNotNull()))
+    document = F.struct(
+        (F.col("_parsed") & data_ok).alias("valid"),
+        F.col("_date").alias("date_value"),
+        F.when(F.col("_no_data"), F.array().cast(ENTRY_VALUES)).otherwise(items).alias("entries"),
+    )
+    return fields.select(
+        "chart", "source_file", "week", "landed_at", "length", F.inline(F.array(document))
     )
 
 
