@@ -20,26 +20,32 @@ from chartlytics.schemas import ENTRIES_COLUMNS, RANK_FIELDS
 from chartlytics.sources.chart_files import date_text, landed_documents, valid_documents
 
 
-def current_documents(files: DataFrame) -> DataFrame:
-    """The current capture of each chart week.
+def newest_captures(documents: DataFrame) -> DataFrame:
+    """Per chart and date folder, the document with the greatest landed_at, then path.
 
-    Per chart and date folder, the valid document with the greatest landed_at,
-    then the greatest path. A re-delivery or a late correction therefore
-    replaces the earlier capture whole. Spark plans the row_number filter as a
-    group limit that also runs before the shuffle, so repeated captures within
-    a partition are dropped map-side.
+    Spark plans the row_number filter as a group limit that also runs before
+    the shuffle, so repeated captures within a partition are dropped map-side.
     """
     newest_first = Window.partitionBy("chart", "week").orderBy(
         F.col("landed_at").desc(), F.col("source_file").desc()
     )
     return (
-        valid_documents(files)
-        .withColumn("_capture", F.row_number().over(newest_first))
+        documents.withColumn("_capture", F.row_number().over(newest_first))
         .where(F.col("_capture") == 1)
         .drop("_capture")
     )
 
 
+def current_documents(files: DataFrame) -> DataFrame:
+    """The current capture of each chart week.
+
+    Per chart and date folder, the valid document with the greatest landed_at,
+    then the greatest path. A re-delivery or a late correction therefore
+    replaces the earlier capture whole.
+    """
+    return newest_captures(valid_documents(files))
+
+
 def explode_entries(documents: DataFrame) -> DataFrame:
     """One row per element of each document's data, with its zero-based pos."""
     return documents.select("*", F.posexplode("entries").alias("pos", "e")).drop("entries")
@@ -188,18 +194,17 @@ def entries_from_archive(archive: DataFrame) -> DataFrame:
     ).where(F.col("this_week").isNotNull())
 
 
-def ingest_counts(files: DataFrame) -> DataFrame:
-    """Files read, raw records parsed and records kept, all captures, in one pass.
+def ingest_metrics() -> list:
+    """Aggregates over landed_documents rows giving files, parsed_records, cleaned_records.
 
     files counts '.json' files, including those that fail to parse;
     parsed_records counts entries of valid documents; cleaned_records counts
     those with a readable rank in a document with a real date. No explode is
     needed: each document contributes the sizes of its entry lists.
     """
-    docs = landed_documents(files)
     dated = parse_chart_date(date_text(F.col("date_value"))).isNotNull()
     kept = F.size(F.filter("entries", lambda e: json_int(e["this_week"]).isNotNull()))
-    return docs.agg(
+    return [
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.size("entries"))), F.lit(0))
         .cast("bigint")
@@ -207,7 +212,12 @@ def ingest_counts(files: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("valid") & dated, kept)), F.lit(0))
         .cast("bigint")
         .alias("cleaned_records"),
-    )
+    ]
+
+
+def ingest_counts(files: DataFrame) -> DataFrame:
+    """Files read, raw records parsed and records kept, all captures, in one pass."""
+    return landed_documents(files).agg(*ingest_metrics())
 
 
 def chart_corrections(files: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ lineage is cut at the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlytics.operators import archive as archive_ops
@@ -19,7 +21,7 @@ from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
 from chartlytics.sinks.files import write_envelope
 from chartlytics.sources import pages as page_src
-from chartlytics.sources.chart_files import scan_chart_files
+from chartlytics.sources.chart_files import landed_documents, scan_chart_files
 from chartlytics.sources.tables import read_table
 
 NUMBER_ONES_DESCRIPTION = "Number-one song of each chart week, in chart-week order"
@@ -27,6 +29,7 @@ DISTINCT_DESCRIPTION = (
     "Distinct number-one songs, first spelling kept, with track links where found"
 )
 DOCUMENT_SCHEMA = DOCUMENT_DDL
+INGEST_COUNTS = "files bigint, parsed_records bigint, cleaned_records bigint"
 
 
 def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -37,25 +40,39 @@ def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict
     standard reports under <out>/reports/. Returns the saved entries and the
     reports. With no '.json' file among the landed files nothing is written
     and the entries are empty.
+
+    The landed files are parsed once: the ingest counts are observed while the
+    entries are written, and every later output reads the saved Parquet. The
+    outputs after it are independent, so they run as concurrent Spark jobs.
     """
-    if scan_chart_files(files).isEmpty():
-        empty = spark.createDataFrame([], ENTRIES)
-        return {"entries": empty}
-    sinks.write_parquet(entry_ops.entries_table(files), f"{out}/parquet")
+    if scan_chart_files(files).select("source_file").isEmpty():
+        return {"entries": spark.createDataFrame([], ENTRIES)}
+    observed = Observation("ingest_counts")
+    landed = landed_documents(files).observe(observed, *entry_ops.ingest_metrics())
+    current = entry_ops.newest_captures(landed.where(F.col("valid")).drop("valid"))
+    sinks.write_parquet(entry_ops.typed_entries(current), f"{out}/parquet")
     entries = spark.read.parquet(f"{out}/parquet")
-    sinks.write_csv(entries, f"{out}/csv")
-    sinks.write_csv(reports.summary_statistics(entries), f"{out}/summary")
+    counts = spark.createDataFrame([observed.get], INGEST_COUNTS)
+
     results = {
         "entries": entries,
-        "ingest_counts": entry_ops.ingest_counts(files),
+        "ingest_counts": counts,
         "dataset_overview": reports.dataset_overview(entries),
         "top_artists": reports.top_artists(entries),
         "longest_running_songs": reports.longest_running_songs(entries),
         "number_ones_by_decade": reports.number_ones_by_decade(entries),
     }
-    for name, df in results.items():
-        if name != "entries":
-            df.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    writes = [
+        lambda: sinks.write_csv(entries, f"{out}/csv"),
+        lambda: sinks.write_csv(reports.summary_statistics(entries), f"{out}/summary"),
+    ] + [
+        (lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{out}/reports/{name}"))
+        for name, df in results.items()
+        if name != "entries"
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     return results
 
 
