@@ -65,9 +65,17 @@ def weekly_number_ones(files: DataFrame) -> DataFrame:
     return weekly_number_ones_ordered(files).select("chart", "date", "song", "artist")
 
 
-def distinct_number_ones_ordered(files: DataFrame) -> DataFrame:
-    """Distinct number-one songs with the order keys of their first appearance."""
-    ones = weekly_number_ones_ordered(files).where(
+def first_spellings(weekly: DataFrame) -> DataFrame:
+    """Distinct number-one songs from weekly number ones that carry their order keys.
+
+    Names that are null or empty are dropped first. Two weeks are the same
+    song when their lower-cased, outer-space-trimmed song and artist match;
+    per group the spelling of the earliest week (then chart, then path) is
+    kept, via a min_by aggregate that combines map-side, so a popular song
+    never gathers its weeks in one task.
+    Columns: song, artist, chart, date, week, source_file.
+    """
+    named = weekly.where(
         F.col("song").isNotNull()
         & (F.col("song") != "")
         & F.col("artist").isNotNull()
@@ -78,7 +86,7 @@ def distinct_number_ones_ordered(files: DataFrame) -> DataFrame:
         F.struct("week", "chart", "source_file"),
     )
     return (
-        ones.groupBy(
+        named.groupBy(
             normalized_key(F.col("song")).alias("_song_key"),
             normalized_key(F.col("artist")).alias("_artist_key"),
         )
@@ -87,12 +95,14 @@ def distinct_number_ones_ordered(files: DataFrame) -> DataFrame:
     )
 
 
+def distinct_number_ones_ordered(files: DataFrame) -> DataFrame:
+    """Distinct number-one songs with the order keys of their first appearance."""
+    return first_spellings(weekly_number_ones_ordered(files))
+
+
 def distinct_number_ones(files: DataFrame) -> DataFrame:
     """Distinct number-one songs ignoring case and outer white space, first spelling kept.
 
-    Names that are null or empty are dropped first. Per group the spelling of
-    the earliest week (then chart, then path) is kept, via a min_by aggregate
-    that combines map-side, so a popular song never gathers its weeks in one task.
     Columns: song, artist, chart, date.
     """
     return distinct_number_ones_ordered(files).select("song", "artist", "chart", "date")
@@ -181,25 +191,25 @@ def number_one_facts(resolved: DataFrame) -> DataFrame:
     return numbered.select("id", "chart", "date", "songId")
 
 
-def number_one_statistics(
-    weekly: DataFrame, songs: DataFrame, enriched: DataFrame
-) -> DataFrame:
+def number_one_statistics(weekly: DataFrame, enriched: DataFrame) -> DataFrame:
     """One row of mart counts: weeks, distinct songs, track matches and two ratios.
 
-    The ratios are unrounded and null when there are no songs.
+    `enriched` has one row per distinct song with its trackId. The ratios are
+    unrounded and null when there are no songs.
     """
     weeks = weekly.agg(F.count(F.lit(1))).scalar()
-    unique = songs.agg(F.count(F.lit(1))).scalar()
-    matches = enriched.agg(
-        F.count_if(F.col("trackId").isNotNull() & (F.col("trackId") != ""))
-    ).scalar()
-    one = weekly.sparkSession.range(1)
-    return one.select(
+    songs = enriched.agg(
+        F.count(F.lit(1)).alias("total_unique_songs"),
+        F.count_if(F.col("trackId").isNotNull() & (F.col("trackId") != "")).alias("track_matches"),
+    )
+    return songs.select(
         weeks.alias("total_chart_weeks"),
-        unique.alias("total_unique_songs"),
-        matches.alias("track_matches"),
-        F.try_divide(matches * F.lit(100.0), unique).alias("match_pct"),
-        F.try_divide(weeks.cast("double"), unique).alias("avg_weeks_per_song"),
+        "total_unique_songs",
+        "track_matches",
+        F.try_divide(F.col("track_matches") * F.lit(100.0), F.col("total_unique_songs")).alias(
+            "match_pct"
+        ),
+        F.try_divide(weeks.cast("double"), F.col("total_unique_songs")).alias("avg_weeks_per_song"),
     )
 
 

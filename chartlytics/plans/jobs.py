@@ -82,17 +82,62 @@ def chart_analytics_job(spark: SparkSession, root: str, out: str | None = None)
     return run_chart_analytics(spark, read_table(spark, root, "chart_files"), out)["entries"]
 
 
+EXTENDED_REPORTS = [
+    "longest_running_songs",
+    "multi_decade_number_ones",
+    "top_number_one_artists",
+    "unique_songs_by_year",
+    "average_position_by_decade",
+    "cross_period_artists",
+    "biggest_jumps",
+]
+
+
+def run_extended_reports(spark: SparkSession, entries: DataFrame, out: str) -> dict[str, DataFrame]:
+    """The further reports over one saved entries table, written under <out>/<report>.
+
+    The reports are independent aggregations of the same table, so they run
+    as concurrent Spark jobs. Returns the saved reports.
+    """
+    frames = {name: getattr(reports, name)(entries) for name in EXTENDED_REPORTS}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        pending = [
+            pool.submit(lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{out}/{n}"))
+            for name, df in frames.items()
+        ]
+        for done in pending:
+            done.result()
+    return {name: spark.read.parquet(f"{out}/{name}") for name in EXTENDED_REPORTS}
+
+
+def extended_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load and save the entries once, then run the further reports on the saved table.
+
+    Returns one row per report with its name and row count.
+    """
+    out = out or work_path(spark, "extended-reports")
+    sinks.write_parquet(entry_ops.entries_table(read_table(spark, root, "chart_files")), f"{out}/entries")
+    saved = run_extended_reports(spark, spark.read.parquet(f"{out}/entries"), f"{out}/reports")
+    counts = [(name, df.count()) for name, df in saved.items()]
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
 def run_number_one_mart(
     spark: SparkSession, files: DataFrame, responses: DataFrame, out: str
 ) -> dict[str, DataFrame]:
     """Build and save the number-one star and its two exports.
 
-    Writes <out>/artist_songs (song dimension) and <out>/hot_ones (facts),
-    both replaced on a rerun, plus the envelopes <out>/number_ones and
-    <out>/distinct_number_ones. Returns the saved tables.
+    The weekly number ones are found once and saved (<out>/number_one_weeks);
+    everything else reads that small table. Writes <out>/artist_songs (song
+    dimension) and <out>/hot_ones (facts), both replaced on a rerun, plus the
+    envelopes <out>/number_ones and <out>/distinct_number_ones. Returns the
+    saved tables.
     """
-    weekly = mart_ops.weekly_number_ones_ordered(files)
-    songs = mart_ops.distinct_number_ones_ordered(files)
+    mart_ops.weekly_number_ones_ordered(files).write.mode("overwrite").parquet(
+        f"{out}/number_one_weeks"
+    )
+    weekly = spark.read.parquet(f"{out}/number_one_weeks")
+    songs = mart_ops.first_spellings(weekly)
     enriched = mart_ops.enrich_tracks(songs, responses)
     dimension = mart_ops.song_dimension(enriched)
     dimension.write.mode("overwrite").parquet(f"{out}/artist_songs")
@@ -102,15 +147,14 @@ def run_number_one_mart(
     facts = spark.read.parquet(f"{out}/hot_ones")
 
     order = ["week", "chart", "source_file"]
-    week_count = weekly.count()
+    stats = mart_ops.number_one_statistics(weekly, enriched).first()
     write_envelope(
         weekly.select("chart", "date", "song", "artist", *order),
         order,
         f"{out}/number_ones",
-        {"total_entries": week_count, "description": NUMBER_ONES_DESCRIPTION},
+        {"total_entries": stats["total_chart_weeks"], "description": NUMBER_ONES_DESCRIPTION},
     )
     links = songs.join(mart_ops.latest_track_links(responses), ["song", "artist"], "left")
-    stats = mart_ops.number_one_statistics(weekly, songs, enriched).first()
     write_envelope(
         links.select("song", "artist", "trackId", *order),
         order,

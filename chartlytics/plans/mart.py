@@ -50,9 +50,8 @@ def song_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _weekly_and_dimension(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    files = _files(spark, root)
-    weekly = ops.weekly_number_ones_ordered(files)
-    songs = ops.distinct_number_ones(files)
+    weekly = ops.weekly_number_ones_ordered(_files(spark, root))
+    songs = ops.first_spellings(weekly)
     dimension = ops.song_dimension(ops.enrich_tracks(songs, _responses(spark, root)))
     return weekly, dimension
 
@@ -75,11 +74,9 @@ def lost_number_one_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_one_statistics(spark: SparkSession, root: str) -> DataFrame:
-    files = _files(spark, root)
-    weekly = ops.weekly_number_ones(files)
-    songs = ops.distinct_number_ones(files)
-    enriched = ops.enrich_tracks(songs, _responses(spark, root))
-    return ops.number_one_statistics(weekly, songs, enriched)
+    weekly = ops.weekly_number_ones_ordered(_files(spark, root))
+    enriched = ops.enrich_tracks(ops.first_spellings(weekly), _responses(spark, root))
+    return ops.number_one_statistics(weekly, enriched)
 
 
 def number_one_history(spark: SparkSession, root: str) -> DataFrame:

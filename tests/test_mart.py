@@ -58,7 +58,7 @@ def test_worked_example(spark):
         (1, "2019-12-21", 1), (2, "2019-12-28", 1), (3, "2020-01-04", 1), (4, "2020-01-25", 3), (5, "2020-01-30", 2)]
     lost = ops.lost_number_one_weeks(weekly.select("chart", "date", "song", "artist"), dim).collect()
     assert [(r.date, r.song) for r in lost] == [("2020-01-11", "SNOW")]
-    stats = ops.number_one_statistics(ops.weekly_number_ones(files), songs, enriched).collect()[0]
+    stats = ops.number_one_statistics(ops.weekly_number_ones(files), enriched).collect()[0]
     assert (stats.total_chart_weeks, stats.total_unique_songs, stats.track_matches) == (6, 3, 1)
     assert stats.match_pct == pytest.approx(100 / 3) and stats.avg_weeks_per_song == 2.0
     entries = entry_ops.entries_table(files)
