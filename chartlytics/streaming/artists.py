@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlytics.operators.entries import typed_entries, current_documents
-from chartlytics.streaming.capture_log import epoch_writer, newest, read_log, run_to_completion
+from chartlytics.streaming.capture_log import (
+    compact_log,
+    epoch_writer,
+    newest,
+    read_log,
+    run_to_completion,
+)
 
 CAPTURE_SCHEMA = (
     "chart string, week string, landed_at timestamp, source_file string, "
@@ -38,26 +44,32 @@ def batch_captures(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_artist_counts(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Run the stream over everything available, appending captures to the log."""
-    run_to_completion(stream, epoch_writer(f"{store}/artists", batch_captures), checkpoint)
-
+def current_rows(log: DataFrame) -> DataFrame:
+    """The logged rows of each chart week's newest capture, each file's rows once.
 
-def current_top_artists(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
-    """The k artists with the most rows in the current captures; ties by artist."""
-    log = read_log(spark, f"{store}/artists", CAPTURE_SCHEMA)
+    A file delivered twice is logged twice with the same counts; it is kept once.
+    """
     captures = newest(
         log.select("chart", "week", "landed_at", "source_file").distinct(),
         ["chart", "week"],
         [F.col("landed_at").desc(), F.col("source_file").desc()],
     ).select("source_file")
-    # A file delivered twice is logged twice with the same counts; keep it once.
-    counted = log.select("source_file", "artist", "appearances").distinct()
-    current = counted.join(captures, "source_file", "left_semi").where(
-        F.col("artist").isNotNull()
-    )
+    return log.dropDuplicates(["source_file", "artist"]).join(captures, "source_file", "left_semi")
+
+
+def stream_artist_counts(stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Run the stream over everything available, then compact the capture log."""
+    spark = stream.sparkSession
+    run_to_completion(stream, epoch_writer(f"{store}/artists", batch_captures), checkpoint)
+    compact_log(spark, f"{store}/artists", CAPTURE_SCHEMA, current_rows)
+
+
+def current_top_artists(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
+    """The k artists with the most rows in the current captures; ties by artist."""
+    current = current_rows(read_log(spark, f"{store}/artists", CAPTURE_SCHEMA))
     return (
-        current.groupBy("artist")
+        current.where(F.col("artist").isNotNull())
+        .groupBy("artist")
         .agg(F.sum("appearances").alias("appearances"))
         .orderBy(F.col("appearances").desc(), "artist")
         .limit(k)

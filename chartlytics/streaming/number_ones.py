@@ -9,7 +9,13 @@ from chartlytics.functions import json_value_text
 from chartlytics.operators.entries import current_documents
 from chartlytics.operators.mart import first_rank_one
 from chartlytics.sources.chart_files import document_date
-from chartlytics.streaming.capture_log import epoch_writer, newest, read_log, run_to_completion
+from chartlytics.streaming.capture_log import (
+    compact_log,
+    epoch_writer,
+    newest,
+    read_log,
+    run_to_completion,
+)
 
 CAPTURE_SCHEMA = (
     "chart string, week string, landed_at timestamp, source_file string, "
@@ -32,15 +38,21 @@ def batch_captures(batch: DataFrame) -> DataFrame:
     )
 
 
+def newest_captures(captures: DataFrame) -> DataFrame:
+    """The newest capture per chart week: greatest landed_at, then source_file."""
+    return newest(
+        captures, ["chart", "week"], [F.col("landed_at").desc(), F.col("source_file").desc()]
+    )
+
+
 def stream_weekly_number_ones(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Run the stream over everything available, appending captures to the log."""
+    """Run the stream over everything available, then compact the capture log."""
+    spark = stream.sparkSession
     run_to_completion(stream, epoch_writer(f"{store}/number_ones", batch_captures), checkpoint)
+    compact_log(spark, f"{store}/number_ones", CAPTURE_SCHEMA, newest_captures)
 
 
 def current_number_ones(spark: SparkSession, store: str) -> DataFrame:
     """The number one of each chart week's newest capture: chart, date, song, artist."""
-    log = read_log(spark, f"{store}/number_ones", CAPTURE_SCHEMA)
-    latest = newest(
-        log, ["chart", "week"], [F.col("landed_at").desc(), F.col("source_file").desc()]
-    )
+    latest = newest_captures(read_log(spark, f"{store}/number_ones", CAPTURE_SCHEMA))
     return latest.where(F.col("has_one")).select("chart", "date", "song", "artist")
