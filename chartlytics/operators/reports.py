@@ -5,7 +5,7 @@ reports end in a sort-and-limit that Spark runs as TakeOrderedAndProject, so
 only k rows per partition reach the final task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlytics.functions import decade
@@ -194,3 +194,67 @@ def debuts_and_reentries_by_year(entries: DataFrame) -> DataFrame:
         )
         .orderBy("year")
     )
+
+
+def _chart_days(entries: DataFrame) -> DataFrame:
+    # The parsed chart day of each entry row; every row has a real date.
+    return entries.withColumn("_day", F.try_to_date("chart_date", "yyyy-M-d"))
+
+
+def song_chart_runs(entries: DataFrame) -> DataFrame:
+    """Each song's longest run of consecutive chart weeks on each chart.
+
+    A run is a stretch of chart weeks seven days apart in which the song is on
+    the chart; it is computed from the weeks present, not from the printed
+    weeks_on_chart, so a missing capture breaks a run. Runs are found with the
+    gaps-and-islands method over the song's weeks on one chart (a group
+    bounded by the chart's calendar). Ties keep the earliest run.
+    Columns: chart, song, artist, longest_run, run_start, run_end.
+    """
+    weeks = _chart_days(entries).select("chart", "song", "artist", "_day").distinct()
+    in_order = Window.partitionBy("chart", "song", "artist").orderBy("_day")
+    island = F.date_sub(F.col("_day"), (F.row_number().over(in_order) * 7).cast("int"))
+    runs = (
+        weeks.withColumn("_island", island)
+        .groupBy("chart", "song", "artist", "_island")
+        .agg(
+            F.count(F.lit(1)).alias("longest_run"),
+            F.min("_day").alias("_start"),
+            F.max("_day").alias("_end"),
+        )
+    )
+    best = F.max_by(
+        F.struct("longest_run", "_start", "_end"),
+        F.struct(F.col("longest_run"), F.date_diff(F.lit("9999-12-31"), F.col("_start"))),
+    )
+    return (
+        runs.groupBy("chart", "song", "artist")
+        .agg(best.alias("_best"))
+        .select(
+            "chart",
+            "song",
+            "artist",
+            F.col("_best.longest_run").alias("longest_run"),
+            F.date_format("_best._start", "yyyy-MM-dd").alias("run_start"),
+            F.date_format("_best._end", "yyyy-MM-dd").alias("run_end"),
+        )
+    )
+
+
+def missing_chart_weeks(entries: DataFrame) -> DataFrame:
+    """Chart weeks absent between each chart's first and last week, for re-fetching.
+
+    The expected weeks of a chart are every seventh day from its first chart
+    week to its last; a week is missing when no current capture has entries
+    for it. The expected weeks per chart are bounded by the calendar.
+    Columns: chart, date (yyyy-MM-dd).
+    """
+    present = _chart_days(entries).select("chart", "_day").distinct()
+    spans = present.groupBy("chart").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
+    expected = spans.select(
+        "chart",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("_day"),
+    )
+    return expected.join(present, ["chart", "_day"], "left_anti").select(
+        "chart", F.date_format("_day", "yyyy-MM-dd").alias("date")
+    )

@@ -57,6 +57,8 @@ QUERIES = [
     "average_position_by_decade",
     "preview_entries",
     "debuts_and_reentries_by_year",
+    "song_chart_runs",
+    "missing_chart_weeks",
     "weekly_number_ones",
     "distinct_number_ones",
     "enrich_tracks",

@@ -90,3 +90,11 @@ def approx_unique_songs_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_artists(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_artists(load_entries(spark, root))
+
+
+def song_chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    return ops.song_chart_runs(load_entries(spark, root))
+
+
+def missing_chart_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return ops.missing_chart_weeks(load_entries(spark, root))

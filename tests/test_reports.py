@@ -182,3 +182,44 @@ def test_approximate_reports(case):
     assert set(est) == set(per_year)
     for y, s in per_year.items():
         assert abs(est[y] - len(s)) <= 0.05 * len(s)
+
+
+def test_song_chart_runs(case):
+    import datetime
+
+    entries, expected = case
+    weeks = defaultdict(set)
+    for e in expected:
+        weeks[(e["chart"], e["song"], e["artist"])].add(datetime.date(*map(int, e["chart_date"].split("-"))))
+    want = {}
+    for key, days in weeks.items():
+        days = sorted(days)
+        best, start = None, 0
+        for i in range(1, len(days) + 1):
+            if i == len(days) or days[i] - days[i - 1] != datetime.timedelta(days=7):
+                run = (i - start, days[start], days[i - 1])
+                if best is None or run[0] > best[0]:
+                    best = run
+                start = i
+        want[key] = (best[0], best[1].isoformat(), best[2].isoformat())
+    got = {(r.chart, r.song, r.artist): (r.longest_run, r.run_start, r.run_end)
+           for r in ops.song_chart_runs(entries).collect()}
+    assert got == want
+
+
+def test_missing_chart_weeks(case):
+    import datetime
+
+    entries, expected = case
+    present = defaultdict(set)
+    for e in expected:
+        present[e["chart"]].add(datetime.date(*map(int, e["chart_date"].split("-"))))
+    want = set()
+    for chart, days in present.items():
+        d, last = min(days), max(days)
+        while d <= last:
+            if d not in days:
+                want.add((chart, d.isoformat()))
+            d += datetime.timedelta(days=7)
+    got = {tuple(r) for r in ops.missing_chart_weeks(entries).collect()}
+    assert got == want
