@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlytics.operators import archive as archive_ops
@@ -21,7 +21,7 @@ from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
 from chartlytics.sinks.files import write_envelope
 from chartlytics.sources import pages as page_src
-from chartlytics.sources.chart_files import landed_documents, scan_chart_files
+from chartlytics.sources.chart_files import scan_chart_files
 from chartlytics.sources.tables import read_table
 
 NUMBER_ONES_DESCRIPTION = "Number-one song of each chart week, in chart-week order"
@@ -29,7 +29,6 @@ DISTINCT_DESCRIPTION = (
     "Distinct number-one songs, first spelling kept, with track links where found"
 )
 DOCUMENT_SCHEMA = DOCUMENT_DDL
-INGEST_COUNTS = "files bigint, parsed_records bigint, cleaned_records bigint"
 
 
 def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -41,22 +40,19 @@ def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict
     reports. With no '.json' file among the landed files nothing is written
     and the entries are empty.
 
-    The landed files are parsed once: the ingest counts are observed while the
-    entries are written, and every later output reads the saved Parquet. The
-    outputs after it are independent, so they run as concurrent Spark jobs.
+    The entries are saved first and every report reads the saved Parquet.
+    The outputs after it are independent, so they run as concurrent Spark
+    jobs; the ingest counts need every capture, so they read the landed files
+    once more, in parallel with the rest.
     """
     if scan_chart_files(files).select("source_file").isEmpty():
         return {"entries": spark.createDataFrame([], ENTRIES)}
-    observed = Observation("ingest_counts")
-    landed = landed_documents(files).observe(observed, *entry_ops.ingest_metrics())
-    current = entry_ops.newest_captures(landed.where(F.col("valid")).drop("valid"))
-    sinks.write_parquet(entry_ops.typed_entries(current), f"{out}/parquet")
+    sinks.write_parquet(entry_ops.entries_table(files), f"{out}/parquet")
     entries = spark.read.parquet(f"{out}/parquet")
-    counts = spark.createDataFrame([observed.get], INGEST_COUNTS)
 
     results = {
         "entries": entries,
-        "ingest_counts": counts,
+        "ingest_counts": entry_ops.ingest_counts(files),
         "dataset_overview": reports.dataset_overview(entries),
         "top_artists": reports.top_artists(entries),
         "longest_running_songs": reports.longest_running_songs(entries),
@@ -73,7 +69,8 @@ def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(w) for w in writes]:
             done.result()
-    return results
+    saved = {name: spark.read.parquet(f"{out}/reports/{name}") for name in results if name != "entries"}
+    return {"entries": entries, **saved}
 
 
 def chart_analytics_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
