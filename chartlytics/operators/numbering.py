@@ -11,6 +11,8 @@ broadcast.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlytics.session import checkpoint_root
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -23,6 +25,7 @@ def sequence_ids(df: DataFrame, order: list[Column | str], id_col: str = "id") -
     the counting job and the numbering job see the same partitioning, and
     lineage is cut before the join.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

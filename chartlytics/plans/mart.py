@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlytics.operators import mart as ops
+from chartlytics.session import checkpoint_root
 from chartlytics.sources import tracks
 from chartlytics.sources.tables import read_table
 
@@ -49,8 +50,18 @@ def song_dimension(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_dimension(enrich_tracks(spark, root))
 
 
+def _weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly number ones with order keys, checkpointed: one row per chart week.
+
+    Several steps read it; the checkpoint parses the landed files once and
+    cuts the lineage the numbering steps would otherwise recompute.
+    """
+    checkpoint_root(spark)
+    return ops.weekly_number_ones_ordered(_files(spark, root)).checkpoint(eager=True)
+
+
 def _weekly_and_dimension(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    weekly = ops.weekly_number_ones_ordered(_files(spark, root))
+    weekly = _weekly(spark, root)
     songs = ops.first_spellings(weekly)
     dimension = ops.song_dimension(ops.enrich_tracks(songs, _responses(spark, root)))
     return weekly, dimension
@@ -74,7 +85,7 @@ def lost_number_one_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_one_statistics(spark: SparkSession, root: str) -> DataFrame:
-    weekly = ops.weekly_number_ones_ordered(_files(spark, root))
+    weekly = _weekly(spark, root)
     enriched = ops.enrich_tracks(ops.first_spellings(weekly), _responses(spark, root))
     return ops.number_one_statistics(weekly, enriched)
 
