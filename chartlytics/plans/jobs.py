@@ -29,6 +29,8 @@ DISTINCT_DESCRIPTION = (
     "Distinct number-one songs, first spelling kept, with track links where found"
 )
 DOCUMENT_SCHEMA = DOCUMENT_DDL
+# Archive rows as the merge writes them: partitioned by chart, whose type is not inferred.
+ARCHIVE_ROWS = f"chart string, {DOCUMENT_DDL}, source_path string"
 
 
 def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -204,7 +206,7 @@ def run_page_ingest(spark: SparkSession, pages: DataFrame, archive: DataFrame, o
     )
     merged = archive_ops.merge_captures(archive, incoming)
     merged.write.mode("overwrite").partitionBy("chart").parquet(f"{out}/archive")
-    saved = spark.read.parquet(f"{out}/archive").select("chart", "date", "data")
+    saved = spark.read.schema(ARCHIVE_ROWS).parquet(f"{out}/archive").select("chart", "date", "data")
     sinks.write_chart_documents(saved, f"{out}/documents")
     sinks.export_date_index(saved, f"{out}/index")
     return saved
