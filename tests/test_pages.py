@@ -58,3 +58,27 @@ def test_pages_to_rows(spark):
     docs = {r.page_id: r for r in page_documents(pages).collect()}
     assert set(docs) == {1, 2}
     assert [e.this_week for e in docs[1].data] == [1, 2, 3] and list(docs[2].data) == []
+
+
+def test_page_ingest_merge_rules(spark, scratch):
+    from chartlytics.plans.jobs import run_page_ingest
+    from chartlytics.schemas import CHART_ARCHIVE
+
+    t = datetime.datetime(2020, 1, 5)
+    later = t + datetime.timedelta(hours=1)
+    pages = spark.createDataFrame([
+        (1, "pulse-100", "u", t, 200, page([row("Old", "A")])),
+        (2, "pulse-100", "u", later, 200, page([row("New", "A"), row("Two", "B")])),
+        (3, "pulse-100", "u", later, 200, page([row("Tie", "C")])),
+        (4, "pulse-100", "u", later, 503, page([row("Busy", "D")])),
+        (5, "pulse-100", "u", later, 200, page([], heading="Week of January 11, 2020")),
+        (6, "pulse-100", "u", later, 200, page([row("NoHeading", "E")], heading=None)),
+    ], PAGES_SCHEMA)
+    stored = spark.createDataFrame([
+        ("pulse-100", "2020-01-04", [("Stored", "S", 1, None, 1, 1)], "p1", t),
+        ("pulse-100", "2020-01-11", [("Replaced", "S", 1, None, 1, 1)], "p2", t),
+        ("pulse-100", "2019-12-28", [("Keep1", "S", 1, None, 1, 1)], "p3", t),
+        ("pulse-100", "2019-12-28", [("Keep2", "S", 1, None, 1, 1)], "p4", later),
+    ], CHART_ARCHIVE)
+    merged = {r.date: [e.song for e in r.data] for r in run_page_ingest(spark, pages, stored, scratch).collect()}
+    assert merged == {"2020-01-04": ["Tie"], "2020-01-11": [], "2019-12-28": ["Keep2"]}
