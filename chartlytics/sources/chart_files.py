@@ -46,7 +46,8 @@ def _is_single_object(content: Column) -> Column:
 def landed_documents(files: DataFrame) -> DataFrame:
     """Parse every '.json' landed file, once.
 
-    Columns: chart, source_file, week (the date folder of the path), landed_at,
+    Columns: chart, source_file, week (the date folder of the path, unless the
+    records carry their own `week`), landed_at,
     length, valid, date_value (VARIANT or null when missing), entries (array of
     entry structs of VARIANT fields, empty when data is missing).
 
@@ -57,10 +58,11 @@ def landed_documents(files: DataFrame) -> DataFrame:
     cannot push a later filter on `valid` below it, so the parse is never
     copied into a pushed-down filter and each file is parsed exactly once.
     """
+    week = F.col("week") if "week" in files.columns else date_folder(F.col("path"))
     parsed = files.where(has_suffix(F.col("path"), ".json")).select(
         "chart",
         F.col("path").alias("source_file"),
-        date_folder(F.col("path")).alias("week"),
+        week.alias("week"),
         "landed_at",
         "length",
         _is_single_object(F.col("content")).alias("_object"),
