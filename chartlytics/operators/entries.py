@@ -220,24 +220,31 @@ def ingest_counts(files: DataFrame) -> DataFrame:
     return landed_documents(files).agg(*ingest_metrics())
 
 
+def _raw_name(v):
+    # A name as delivered: the field's text, '' when missing, null when JSON null.
+    return F.when(v.isNull(), F.lit("")).otherwise(json_value_text(v))
+
+
 def chart_corrections(files: DataFrame) -> DataFrame:
     """Chart weeks captured more than once: how many captures, how many versions.
 
     Two captures carry the same version when their entry lists match in order,
-    comparing song and artist as delivered (their JSON text) and the four ranks
-    after lenient integer coercion; extra fields are ignored. Each list is
-    reduced to a SHA-256 digest before grouping, so only digests are shuffled.
+    comparing song and artist as delivered (the raw record text) and the four
+    ranks after lenient integer coercion; extra fields are ignored. Each list
+    is reduced to a SHA-256 digest before grouping, so only digests are shuffled.
+    Columns: chart, week, captures, versions, first_landed, last_landed.
     """
     version = F.sha2(
         F.to_json(
             F.transform(
                 "entries",
                 lambda e: F.struct(
-                    F.to_json(e["song"]).alias("s"),
-                    F.to_json(e["artist"]).alias("a"),
+                    _raw_name(e["song"]).alias("s"),
+                    _raw_name(e["artist"]).alias("a"),
                     *[json_int(e[r]).alias(r) for r in RANK_FIELDS],
                 ),
-            )
+            ),
+            {"ignoreNullFields": "false"},
         ),
         256,
     )

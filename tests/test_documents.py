@@ -115,6 +115,11 @@ def test_chart_corrections_counts_versions(spark):
     lz.land("pulse-100", "2020-01-04", document("2020-01-04", [entry("A", "B", "1", is_new=True)]))
     lz.land("pulse-100", "2020-01-04", document("2020-01-04", [entry("A", "C", 1)]))
     lz.land("pulse-100", "2020-01-11", same)
-    rows = ops.chart_corrections(lz.frame(spark)).collect()
-    assert len(rows) == 1
-    assert (rows[0].week, rows[0].captures, rows[0].versions) == ("2020-01-04", 4, 2)
+    lz.land("folk-ee", "2020-01-04", document("2020-01-04", [entry(1999, None, 1)]))
+    lz.land("folk-ee", "2020-01-04", document("2020-01-04", [entry("1999", None, 1.0)]))
+    lz.land("folk-ee", "2020-01-04", document("2020-01-04", [entry("1999", "", 1)]))
+    rows = {r.chart: r for r in ops.chart_corrections(lz.frame(spark)).collect()}
+    assert set(rows) == {"pulse-100", "folk-ee"}
+    assert (rows["pulse-100"].week, rows["pulse-100"].captures, rows["pulse-100"].versions) == ("2020-01-04", 4, 2)
+    # A number and its text are the same delivered name; a null name differs from an empty one.
+    assert (rows["folk-ee"].captures, rows["folk-ee"].versions) == (3, 2)
