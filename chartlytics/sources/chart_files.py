@@ -33,16 +33,23 @@ def scan_chart_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _is_single_object(content: Column) -> Column:
-    """The text starts with '{' and ends with '}' apart from JSON white space.
+def _ends_object(content: Column) -> Column:
+    """The text ends with '}' apart from JSON white space.
 
-    Parsing alone accepts trailing text after the first value.
+    Parsing alone accepts trailing text after the first value. The last
+    character settles almost every file; only text that ends in white space
+    needs the pattern.
     """
-    return F.regexp_like(content, F.lit(f"^{_JSON_SPACE}*\\{{")) & F.regexp_like(
-        content, F.lit(f"\\}}{_JSON_SPACE}*$")
+    return F.when(F.substring(content, -1, 1) == F.lit("}"), F.lit(True)).otherwise(
+        F.regexp_like(content, F.lit(f"\\}}{_JSON_SPACE}*$"))
     )
 
 
+def _is_object(doc: Column) -> Column:
+    # Casting to a one-field struct succeeds only for a JSON object and reads one key at most.
+    return F.try_variant_get(doc, "$", "struct<date:variant>").isNotNull()
+
+
 def landed_documents(files: DataFrame) -> DataFrame:
     """Parse every '.json' landed file, once.
 
@@ -65,7 +72,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
         week.alias("week"),
         "landed_at",
         "length",
-        _is_single_object(F.col("content")).alias("_object"),
+        _ends_object(F.col("content")).alias("_ends"),
         F.try_parse_json(F.col("content")).alias("_doc"),
     )
     fields = parsed.select(
@@ -74,7 +81,11 @@ def landed_documents(files: DataFrame) -> DataFrame:
         "week",
         "landed_at",
         "length",
-        (F.col("_doc").isNotNull() & F.coalesce(F.col("_object"), F.lit(False))).alias("_parsed"),
+        (
+            F.col("_doc").isNotNull()
+            & _is_object(F.col("_doc"))
+            & F.coalesce(F.col("_ends"), F.lit(False))
+        ).alias("_parsed"),
         F.variant_get(F.col("_doc"), "$.date", "variant").alias("_date"),
         F.variant_get(F.col("_doc"), "$.data", "variant").isNull().alias("_no_data"),
         F.try_variant_get(F.col("_doc"), "$.data", ENTRY_VALUES).alias("_items"),
