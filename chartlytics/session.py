@@ -1,8 +1,9 @@
 """Where jobs keep checkpoints and outputs: the session's shared checkpoint folder.
 
 On a cluster, `spark.checkpoint.dir` names a folder every executor can reach;
-jobs read it from the session. Only when it is unset (a local session, such
-as a test) is a fresh local folder created and set.
+jobs read it from the session. Only when no checkpoint folder is configured
+and the session is local (a test, a laptop) is a fresh local folder created and
+set as the SparkContext's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -16,18 +17,15 @@ _CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one if unset."""
-    root = spark.conf.get(_CONF, None)
+    """The session's shared checkpoint folder; a fresh local one for a local session without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="chartlytics-")
-        spark.conf.set(_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
