@@ -151,3 +151,19 @@ def test_against_brute_force(spark, data_dir, scale):
     want = sorted((a, s) for s, a, _c, _d in distinct)
     assert [(a, s) for _i, a, s in ids] == want
     assert [i for i, _a, _s in ids] == list(range(1, len(want) + 1))
+
+
+def test_empty_input(spark):
+    from chartlytics.operators import reports
+    from chartlytics.schemas import CHART_FILES
+
+    files = spark.createDataFrame([], CHART_FILES)
+    responses = spark.createDataFrame([], RESPONSES_SCHEMA)
+    weekly = ops.weekly_number_ones_ordered(files)
+    enriched = ops.enrich_tracks(ops.first_spellings(weekly), responses)
+    stats = ops.number_one_statistics(weekly, enriched).collect()
+    assert [tuple(r) for r in stats] == [(0, 0, 0, None, None)]
+    assert ops.song_dimension(enriched).count() == 0
+    entries = entry_ops.entries_table(files)
+    assert reports.top_artists(entries).count() == 0
+    assert reports.dataset_overview(entries).collect()[0].total_records == 0
