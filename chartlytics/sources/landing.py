@@ -50,15 +50,24 @@ def _records(files: DataFrame, layout: str, chart: str | None) -> DataFrame:
     )
 
 
+def _source_path(folder: str, layout: str) -> str:
+    """The path to load: for the nested layout, a pattern matching every week folder.
+
+    Expanding `<folder>/*/*` lists only the folder and its chart folders; Spark then lists the
+    many week folders in parallel as a distributed job, instead of walking the tree from the
+    driver one folder at a time.
+    """
+    return f"{folder.rstrip('/')}/*/*" if layout == NESTED else folder
+
+
 def read_landing_folder(
     spark: SparkSession, folder: str, layout: str = NESTED, chart: str | None = None
 ) -> DataFrame:
     """Every '.json' file under `folder` as a landed-file record (batch)."""
     files = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
-        .load(folder)
+        .load(_source_path(folder, layout))
     )
     return _records(files, layout, chart)
 
@@ -78,9 +87,8 @@ def stream_landing_folder(
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
-        .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _records(reader.load(folder), layout, chart)
+    return _records(reader.load(_source_path(folder, layout)), layout, chart)
