@@ -19,15 +19,11 @@ from chartlytics.operators import reports
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
-from chartlytics.sinks.files import write_envelope
+from chartlytics.sinks.envelopes import export_distinct_number_ones, export_number_ones
 from chartlytics.sources import pages as page_src
 from chartlytics.sources.chart_files import scan_chart_files
 from chartlytics.sources.tables import read_table
 
-NUMBER_ONES_DESCRIPTION = "Number-one song of each chart week, in chart-week order"
-DISTINCT_DESCRIPTION = (
-    "Distinct number-one songs, first spelling kept, with track links where found"
-)
 DOCUMENT_SCHEMA = DOCUMENT_DDL
 # Archive rows as the merge writes them: partitioned by chart, whose type is not inferred.
 ARCHIVE_ROWS = f"chart string, {DOCUMENT_DDL}, source_path string"
@@ -145,26 +141,10 @@ def run_number_one_mart(
     facts.write.mode("overwrite").parquet(f"{out}/hot_ones")
     facts = spark.read.parquet(f"{out}/hot_ones")
 
-    order = ["week", "chart", "source_file"]
     stats = mart_ops.number_one_statistics(weekly, enriched).first()
-    write_envelope(
-        weekly.select("chart", "date", "song", "artist", *order),
-        order,
-        f"{out}/number_ones",
-        {"total_entries": stats["total_chart_weeks"], "description": NUMBER_ONES_DESCRIPTION},
-    )
+    export_number_ones(weekly, stats["total_chart_weeks"], f"{out}/number_ones")
     links = songs.join(mart_ops.latest_track_links(responses), ["song", "artist"], "left")
-    write_envelope(
-        links.select("song", "artist", "trackId", *order),
-        order,
-        f"{out}/distinct_number_ones",
-        {
-            "total_unique_songs": stats["total_unique_songs"],
-            "total_chart_weeks": stats["total_chart_weeks"],
-            "spotify_matches": stats["track_matches"],
-            "description": DISTINCT_DESCRIPTION,
-        },
-    )
+    export_distinct_number_ones(links, stats, f"{out}/distinct_number_ones")
     return {"artist_songs": dimension, "hot_ones": facts}
 
 
