@@ -61,6 +61,7 @@ QUERIES = [
     "missing_chart_weeks",
     "weekly_number_ones",
     "distinct_number_ones",
+    "parse_track_responses",
     "enrich_tracks",
     "track_enrichment_job",
     "song_dimension",
