@@ -43,3 +43,16 @@ def test_sequence_ids_across_many_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(r.id for r in ids) == list(range(1, 5001))
     assert [r.k for r in sorted(ids, key=lambda r: r.id)] == sorted(r.k for r in ids)
+
+
+def test_results_do_not_depend_on_partitioning(spark, medium_dir):
+    queries = [entries.entries_table, reports.top_artists, mart.number_one_facts,
+               mart.distinct_number_ones, reports.song_chart_runs]
+    results = []
+    for partitions in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append([sorted(map(str, q(spark, medium_dir).collect())) for q in queries])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
