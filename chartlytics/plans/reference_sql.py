@@ -75,6 +75,9 @@ QUERIES = [
     "valid_dates",
 ]
 
+# Queries whose rows hold arrays of structs; their SQL is compared by the tests only.
+NESTED_QUERIES = ["upsert_charts", "latest_chart"]
+
 
 @cache
 def text(name: str) -> str:
@@ -115,5 +118,5 @@ def statement(name: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Reference SQL for every query that has one."""
+    """Reference SQL for every query with flat rows."""
     return {name: statement(name) for name in QUERIES}
