@@ -105,11 +105,6 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(data)
 
 
-def _clean(text: str) -> str:
-    # Tabs and newlines are layout, not content; spaces are kept.
-    return text.replace("\n", "").replace("\t", "")
-
-
 def _child_position(node: _Node) -> int:
     siblings = node.parent.elements() if node.parent is not None else [node]
     return siblings.index(node) + 1
@@ -125,12 +120,12 @@ def _previous_element(node: _Node) -> _Node | None:
 
 def _first_text(nodes: Iterator[_Node]) -> str:
     for node in nodes:
-        return _clean(_text(node))
+        return _text(node)
     return ""
 
 
 def extract_page(html: str) -> tuple[str | None, list[dict[str, str]]]:
-    """The tagline text and the raw cell texts of each chart row of one page."""
+    """The tagline text and the raw cell texts of each chart row of one page (entities decoded)."""
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
@@ -218,17 +213,22 @@ def page_rows(pages: DataFrame) -> DataFrame:
         .select("page_id", "chart", "fetched_at", "html")
         .mapInPandas(_extract_batches, RAW_SCHEMA)
     )
+
+    def cell(name: str) -> F.Column:
+        # Tabs and newlines are layout, not content; spaces are kept.
+        return F.translate(F.col(name), "\n\t", "")
+
     return raw.select(
         "page_id",
         "chart",
         "fetched_at",
         page_week(F.col("tagline")).alias("date"),
         (F.col("pos") + 1).alias("this_week"),
-        "song",
-        "artist",
-        leading_int(F.col("last_week")).alias("last_week"),
-        leading_int(F.col("peak_position")).alias("peak_position"),
-        leading_int(F.col("weeks_on_chart")).alias("weeks_on_chart"),
+        cell("song").alias("song"),
+        cell("artist").alias("artist"),
+        leading_int(cell("last_week")).alias("last_week"),
+        leading_int(cell("peak_position")).alias("peak_position"),
+        leading_int(cell("weeks_on_chart")).alias("weeks_on_chart"),
     )
 
 

@@ -27,7 +27,7 @@ def page(rows, heading="Week of January 4, 2020"):
     return f'<html><body><div class="chart-results">{head}{"".join(rows)}</div></body></html>'
 
 
-def test_documented_example():
+def test_example_page():
     tagline, rows = extract_page(page([row("Snow &amp; Ice", "Ann")]))
     assert tagline == "Week of January 4, 2020"
     assert rows == [{"song": "Snow & Ice", "artist": "Ann", "last_week": "-",
