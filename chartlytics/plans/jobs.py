@@ -39,36 +39,34 @@ def run_chart_analytics(spark: SparkSession, files: DataFrame, out: str) -> dict
     and the entries are empty.
 
     The entries are saved first and every report reads the saved Parquet.
-    The outputs after it are independent, so they run as concurrent Spark
-    jobs; the ingest counts need every capture, so they read the landed files
-    once more, in parallel with the rest.
+    The ingest counts need every capture, so they read the landed files in a
+    job of their own, run alongside the entries write; the outputs after the
+    write are independent and also run as concurrent Spark jobs.
     """
     if scan_chart_files(files).select("source_file").isEmpty():
         return {"entries": spark.createDataFrame([], ENTRIES)}
-    sinks.write_parquet(entry_ops.entries_table(files), f"{out}/parquet")
-    entries = spark.read.parquet(f"{out}/parquet")
-
-    results = {
-        "entries": entries,
-        "ingest_counts": entry_ops.ingest_counts(files),
-        "dataset_overview": reports.dataset_overview(entries),
-        "top_artists": reports.top_artists(entries),
-        "longest_running_songs": reports.longest_running_songs(entries),
-        "number_ones_by_decade": reports.number_ones_by_decade(entries),
-    }
-    writes = [
-        lambda: sinks.write_csv(entries, f"{out}/csv"),
-        lambda: sinks.write_csv(reports.summary_statistics(entries), f"{out}/summary"),
-    ] + [
-        (lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{out}/reports/{name}"))
-        for name, df in results.items()
-        if name != "entries"
-    ]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(w) for w in writes]:
+
+    def save(name: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        pending = [pool.submit(save, "ingest_counts", entry_ops.ingest_counts(files))]
+        sinks.write_parquet(entry_ops.entries_table(files), f"{out}/parquet")
+        entries = spark.read.parquet(f"{out}/parquet")
+        standard = {
+            "dataset_overview": reports.dataset_overview(entries),
+            "top_artists": reports.top_artists(entries),
+            "longest_running_songs": reports.longest_running_songs(entries),
+            "number_ones_by_decade": reports.number_ones_by_decade(entries),
+        }
+        pending += [
+            pool.submit(sinks.write_csv, entries, f"{out}/csv"),
+            pool.submit(sinks.write_csv, reports.summary_statistics(entries), f"{out}/summary"),
+        ] + [pool.submit(save, name, df) for name, df in standard.items()]
+        for done in pending:
             done.result()
-    saved = {name: spark.read.parquet(f"{out}/reports/{name}") for name in results if name != "entries"}
-    return {"entries": entries, **saved}
+    names = ["ingest_counts", *standard]
+    return {"entries": entries, **{n: spark.read.parquet(f"{out}/reports/{n}") for n in names}}
 
 
 def chart_analytics_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
