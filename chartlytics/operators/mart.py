@@ -5,7 +5,7 @@ program would take from file order is carried as columns (week folder, chart,
 path) until ids are assigned.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.functions import (
@@ -23,12 +23,12 @@ from chartlytics.sources.tracks import first_hit_track_id, with_response_items
 DOCUMENT_ORDER = ["week", "chart", "source_file"]
 
 
-def is_rank_one(rank: F.Column) -> F.Column:
+def is_rank_one(rank: Column) -> Column:
     """A JSON number equal to 1, or true; the text "1" does not count."""
     return (F.try_variant_get(rank, "$", "double") == F.lit(1.0)) & ~is_json_string(rank)
 
 
-def first_rank_one(entries: F.Column) -> F.Column:
+def first_rank_one(entries: Column) -> Column:
     """The first entry of a document whose this_week is rank one; null when there is none."""
     return F.get(F.filter(entries, lambda e: is_rank_one(e["this_week"])), 0)
 

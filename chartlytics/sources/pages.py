@@ -14,7 +14,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.functions import leading_int
@@ -196,7 +196,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
-def page_week(tagline) -> F.Column:
+def page_week(tagline: Column) -> Column:
     """The chart week of a 'Week of Month d, yyyy' tagline, as yyyy-MM-dd; null otherwise."""
     text = F.regexp_extract(tagline, r"^\s*Week of\s+(.*?)\s*$", 1)
     return F.date_format(F.try_to_date(text, "MMMM d, yyyy"), "yyyy-MM-dd")
@@ -214,7 +214,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
         .mapInPandas(_extract_batches, RAW_SCHEMA)
     )
 
-    def cell(name: str) -> F.Column:
+    def cell(name: str) -> Column:
         # Tabs and newlines are layout, not content; spaces are kept.
         return F.translate(F.col(name), "\n\t", "")
 
