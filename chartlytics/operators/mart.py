@@ -17,7 +17,6 @@ from chartlytics.functions import (
 )
 from chartlytics.operators.entries import current_documents
 from chartlytics.operators.numbering import sequence_ids
-from chartlytics.sources.chart_files import document_date
 from chartlytics.sources.tracks import first_hit_track_id, with_response_items
 
 DOCUMENT_ORDER = ["week", "chart", "source_file"]
@@ -42,7 +41,7 @@ def weekly_number_ones_ordered(files: DataFrame) -> DataFrame:
             "chart",
             "week",
             "source_file",
-            document_date(F.col("date_value")).alias("date"),
+            json_value_text(F.col("date_value")).alias("date"),
             first.alias("_one"),
         )
         .where(F.col("_one").isNotNull())
@@ -58,9 +57,10 @@ def weekly_number_ones_ordered(files: DataFrame) -> DataFrame:
 
 
 def weekly_number_ones(files: DataFrame) -> DataFrame:
-    """The first rank-1 entry of each current chart document, names as delivered.
+    """The first rank-1 entry of each current chart document, texts as delivered.
 
-    Columns: chart, date, song, artist.
+    date, song and artist are the fields' texts: null when missing or JSON
+    null, numbers as their text. Columns: chart, date, song, artist.
     """
     return weekly_number_ones_ordered(files).select("chart", "date", "song", "artist")
 

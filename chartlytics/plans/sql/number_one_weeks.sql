@@ -2,7 +2,8 @@
 -- (text '1' does not count), with names as delivered and the document's order keys.
 WITH firsts AS (
   SELECT chart, week, source_file,
-    CASE WHEN json_type(content, '$.date') = 'VARCHAR' THEN content ->> '$.date' END AS date,
+    CASE json_type(content, '$.date') WHEN 'VARCHAR' THEN content ->> '$.date' WHEN 'NULL' THEN NULL
+      ELSE json_extract(content, '$.date')::VARCHAR END AS date,
     list_filter(
       json_extract(content, '$.data[*]'),
       lambda x: (json_type(x, '$.this_week') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

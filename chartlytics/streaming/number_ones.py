@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chartlytics.functions import json_value_text
 from chartlytics.operators.entries import current_documents
 from chartlytics.operators.mart import first_rank_one
-from chartlytics.sources.chart_files import document_date
 from chartlytics.streaming.capture_log import (
     compact_log,
     epoch_writer,
@@ -32,7 +31,7 @@ def batch_captures(batch: DataFrame) -> DataFrame:
         "landed_at",
         "source_file",
         first.isNotNull().alias("has_one"),
-        document_date(F.col("date_value")).alias("date"),
+        json_value_text(F.col("date_value")).alias("date"),
         json_value_text(first["song"]).alias("song"),
         json_value_text(first["artist"]).alias("artist"),
     )

@@ -145,7 +145,7 @@ def weekly_number_ones(files):
     """(chart, date, song, artist, week, path) of each current document's first rank-one entry."""
     out = []
     for chart, path, week, _landed, doc in current(files):
-        date = doc.get("date") if isinstance(doc.get("date"), str) else None
+        date = text(doc.get("date"))
         for e in doc.get("data", []) or []:
             if is_rank_one(e.get("this_week")):
                 out.append((chart, date, text(e.get("song")), text(e.get("artist")), week, path))
