@@ -44,9 +44,10 @@ def approx_top_artists(entries: DataFrame, share: float = 0.01) -> DataFrame:
 
     One pass over the table: per-partition partial counts are combined by
     artist (a map-side combine, so each partition ships at most one row per
-    artist), and the threshold is applied against the total row count, a
-    scalar subquery. Counts are exact, which is within any error bound.
+    artist), and the threshold is applied against the total row count, summed
+    from the same per-artist counts (Spark reuses their shuffle for it).
+    Counts are exact, which is within any error bound.
     """
     counts = entries.groupBy("artist").agg(F.count(F.lit(1)).alias("appearances"))
-    total = entries.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("appearances")).scalar()
     return counts.where(F.col("appearances") > total * F.lit(share))
