@@ -5,7 +5,7 @@ program would take from file order is carried as columns (week folder, chart,
 path) until ids are assigned.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlytics.functions import (
@@ -269,3 +269,32 @@ def number_one_on_lookup_days(
     return matched.join(dim, matched["songId"] == dim["_id"], "left").select(
         "lookup_id", "chart", "day", "date", "artist", "song", "trackId"
     )
+
+
+def number_one_streaks(weekly: DataFrame) -> DataFrame:
+    """Runs of consecutive chart weeks at number one, per chart and song.
+
+    `weekly` holds weekly number ones (chart, date, song, artist). Weeks with
+    a real date count; a run is a stretch of weeks seven days apart with the
+    same song and artist (exact names) at number one. Runs are found with the
+    gaps-and-islands method over one song's weeks on one chart, a group
+    bounded by the calendar. Columns: chart, song, artist, weeks, first_week,
+    last_week.
+    """
+    days = (
+        weekly.select("chart", "song", "artist", parse_strict_day(F.col("date")).alias("_day"))
+        .where(F.col("_day").isNotNull())
+        .distinct()
+    )
+    in_order = Window.partitionBy("chart", "song", "artist").orderBy("_day")
+    island = F.date_sub(F.col("_day"), (F.row_number().over(in_order) * 7).cast("int"))
+    return (
+        days.withColumn("_island", island)
+        .groupBy("chart", "song", "artist", "_island")
+        .agg(
+            F.count(F.lit(1)).alias("weeks"),
+            F.date_format(F.min("_day"), "yyyy-MM-dd").alias("first_week"),
+            F.date_format(F.max("_day"), "yyyy-MM-dd").alias("last_week"),
+        )
+        .drop("_island")
+    )

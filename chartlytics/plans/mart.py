@@ -108,3 +108,7 @@ def number_one_on_lookup_days(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "hot_ones"),
         read_table(spark, root, "artist_songs"),
     )
+
+
+def number_one_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return ops.number_one_streaks(ops.weekly_number_ones(_files(spark, root)))

@@ -69,6 +69,7 @@ QUERIES = [
     "resolve_song_ids",
     "number_one_facts",
     "lost_number_one_weeks",
+    "number_one_streaks",
     "number_one_statistics",
     "number_one_history",
     "number_one_on_date",

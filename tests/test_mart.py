@@ -167,3 +167,26 @@ def test_empty_input(spark):
     entries = entry_ops.entries_table(files)
     assert reports.top_artists(entries).count() == 0
     assert reports.dataset_overview(entries).collect()[0].total_records == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_number_one_streaks(spark, data_dir, scale):
+    import datetime
+
+    folder = os.path.join(data_dir, scale)
+    files = spark.read.parquet(os.path.join(folder, "chart_files.parquet"))
+    days = {}
+    for chart, date, song, artist, _w, _p in brute.weekly_number_ones(rows(folder, "chart_files")):
+        day = brute.parse_day(date)
+        if day is not None:
+            days.setdefault((chart, song, artist), set()).add(day)
+    want = Counter()
+    for key, found in days.items():
+        found = sorted(found)
+        start = 0
+        for i in range(1, len(found) + 1):
+            if i == len(found) or found[i] - found[i - 1] != datetime.timedelta(days=7):
+                want[(*key, i - start, found[start].isoformat(), found[i - 1].isoformat())] += 1
+                start = i
+    got = Counter(tuple(r) for r in ops.number_one_streaks(ops.weekly_number_ones(files)).collect())
+    assert got == want
