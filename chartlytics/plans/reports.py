@@ -98,3 +98,7 @@ def song_chart_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_chart_weeks(spark: SparkSession, root: str) -> DataFrame:
     return ops.missing_chart_weeks(load_entries(spark, root))
+
+
+def chart_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return ops.chart_turnover(load_entries(spark, root))

@@ -223,3 +223,27 @@ def test_missing_chart_weeks(case):
             d += datetime.timedelta(days=7)
     got = {tuple(r) for r in ops.missing_chart_weeks(entries).collect()}
     assert got == want
+
+
+def test_chart_turnover(case):
+    import datetime
+
+    entries, expected = case
+    weeks = defaultdict(set)
+    for e in expected:
+        day = datetime.date(*map(int, e["chart_date"].split("-")))
+        weeks[(e["chart"], day)].add((e["song"], e["artist"]))
+    want = set()
+    for chart in {c for c, _d in weeks}:
+        days = sorted(d for c, d in weeks if c == chart)
+        seen = set()
+        for i, day in enumerate(days):
+            now = weeks[(chart, day)]
+            prev = weeks[(chart, days[i - 1])] if i else set()
+            debuts = len(now - seen)
+            reentries = len((now & seen) - prev)
+            dropouts = len(prev - now)
+            want.add((chart, day.isoformat(), debuts, reentries, dropouts))
+            seen |= now
+    got = {tuple(r) for r in ops.chart_turnover(entries).collect()}
+    assert got == want
