@@ -60,6 +60,7 @@ QUERIES = [
     "debuts_and_reentries_by_year",
     "song_chart_runs",
     "missing_chart_weeks",
+    "chart_turnover",
     "weekly_number_ones",
     "distinct_number_ones",
     "parse_track_responses",
