@@ -267,60 +267,50 @@ def chart_turnover(entries: DataFrame) -> DataFrame:
     an absence (not on the previous week, but on some earlier one); dropouts:
     songs on the previous week that are gone. Songs are exact (song, artist)
     pairs; the previous week is the chart's preceding week present in the
-    entries, whatever the gap. All steps are equi-joins and aggregations on
-    (chart, song, artist, day) keys; the per-chart week list that the lag runs
-    over is bounded by the calendar. Columns: chart, date, debuts, reentries,
-    dropouts.
+    entries, whatever the gap. Each song's previous and next appearance (a
+    window over one song's weeks on one chart, bounded by the calendar) is
+    compared with the chart's previous and next week, so one join with the
+    small per-chart calendar suffices. Columns: chart, date, debuts,
+    reentries, dropouts.
     """
     weeks = _chart_days(entries).select("chart", "song", "artist", "_day").distinct()
-    days = weeks.select("chart", "_day").distinct()
     by_day = Window.partitionBy("chart").orderBy("_day")
-    calendar = days.select(
+    calendar = (
+        weeks.select("chart", "_day")
+        .distinct()
+        .select(
+            "chart",
+            "_day",
+            F.lag("_day").over(by_day).alias("_prev"),
+            F.lead("_day").over(by_day).alias("_next"),
+        )
+    )
+    by_song = Window.partitionBy("chart", "song", "artist").orderBy("_day")
+    rows = weeks.join(calendar, ["chart", "_day"]).select(
         "chart",
         "_day",
-        F.lag("_day").over(by_day).alias("_prev"),
-        F.lead("_day").over(by_day).alias("_next"),
-    )
-    first_seen = weeks.groupBy("chart", "song", "artist").agg(F.min("_day").alias("_first"))
-    present = weeks.select(
-        "chart", "song", "artist", F.col("_day").alias("_seen"), F.lit(True).alias("_on")
+        "_prev",
+        "_next",
+        F.lag("_day").over(by_song).alias("_song_prev"),
+        F.lead("_day").over(by_song).alias("_song_next"),
     )
-    rows = weeks.join(calendar, ["chart", "_day"]).join(first_seen, ["chart", "song", "artist"])
-    arrivals = (
-        rows.join(
-            present,
-            (rows["chart"] == present["chart"])
-            & (rows["song"] == present["song"])
-            & (rows["artist"] == present["artist"])
-            & (rows["_prev"] == present["_seen"]),
-            "left",
-        )
-        .groupBy(rows["chart"], rows["_day"])
-        .agg(
-            F.count_if(rows["_day"] == rows["_first"]).alias("debuts"),
-            F.count_if((rows["_day"] != rows["_first"]) & present["_on"].isNull()).alias("reentries"),
-        )
+    arrivals = rows.groupBy("chart", "_day").agg(
+        F.count_if(F.col("_song_prev").isNull()).alias("debuts"),
+        F.count_if(
+            F.col("_song_prev").isNotNull() & ~F.col("_song_prev").eqNullSafe(F.col("_prev"))
+        ).alias("reentries"),
     )
     departures = (
-        rows.where(F.col("_next").isNotNull())
-        .join(
-            present,
-            (rows["chart"] == present["chart"])
-            & (rows["song"] == present["song"])
-            & (rows["artist"] == present["artist"])
-            & (rows["_next"] == present["_seen"]),
-            "left_anti",
+        rows.where(
+            F.col("_next").isNotNull() & ~F.col("_song_next").eqNullSafe(F.col("_next"))
         )
-        .groupBy(F.col("chart"), F.col("_next").alias("_day"))
+        .groupBy("chart", F.col("_next").alias("_day"))
         .agg(F.count(F.lit(1)).alias("dropouts"))
     )
-    return (
-        arrivals.join(departures, ["chart", "_day"], "left")
-        .select(
-            "chart",
-            F.date_format("_day", "yyyy-MM-dd").alias("date"),
-            "debuts",
-            "reentries",
-            F.coalesce(F.col("dropouts"), F.lit(0)).cast("bigint").alias("dropouts"),
-        )
+    return arrivals.join(departures, ["chart", "_day"], "left").select(
+        "chart",
+        F.date_format("_day", "yyyy-MM-dd").alias("date"),
+        "debuts",
+        "reentries",
+        F.coalesce(F.col("dropouts"), F.lit(0)).cast("bigint").alias("dropouts"),
     )
