@@ -83,6 +83,10 @@ EXTENDED_REPORTS = [
     "average_position_by_decade",
     "cross_period_artists",
     "biggest_jumps",
+    "debuts_and_reentries_by_year",
+    "song_chart_runs",
+    "chart_turnover",
+    "missing_chart_weeks",
 ]
 
 
