@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlytics.llm import near_duplicates, packing, passages, repetition, sharding, token_codec, token_counts
+from chartlytics.llm import (
+    lattice_duplicates,
+    near_duplicates,
+    packing,
+    passages,
+    repetition,
+    sharding,
+    surrogates,
+    token_codec,
+    token_counts,
+    toxicity,
+)
 from chartlytics.sources.tables import table_path
 
 
@@ -29,6 +40,12 @@ def _words_joined(text: str) -> Column:
     return F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
 
 
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal vectors that each embedding belongs to, and how many it is linked to."""
+    grouped = lattice_duplicates.group_similar_vectors(spark.read.parquet(table_path(root, "embeddings")))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     docs = _documents(spark, root, "doc_id", "text")
@@ -41,6 +58,11 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "replace this key in production") -> DataFrame:
+    """Every document with personal data and secrets replaced, and how many values were."""
+    return surrogates.replace_personal_data(_documents(spark, root, "doc_id", "text"), key)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document an earlier one also holds, and a digest of those that stay."""
     kept = passages.remove_repeated_passages(_documents(spark, root, "doc_id", "text"))
@@ -61,6 +83,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """A toxicity score for every document, learned without the quarter of the ids that is held out."""
+    docs = _documents(spark, root, "doc_id", "text")
+    labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "toxic")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.learn_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every tokenized document lies in sequences of 4,096 tokens."""
     docs = _documents(spark, root, "doc_id", "text")
