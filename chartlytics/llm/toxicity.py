@@ -29,6 +29,7 @@ _QUOTES = "\"“”„«»‘’"
 _EDGES = _QUOTES + "'.,;:!?()[]{}<>*_~|#$%&-–—…"
 _SHORTEST_STEM, _LONGEST_STEM = 4, 9
 _SHORTEST_MISSPELLED = 5
+_LEAST_LOG_ODDS = 1.5
 _FEATURES = 6
 
 
@@ -187,7 +188,9 @@ def _choose_terms(counts: list, toxic_texts: int, clean_texts: int, most_terms:
         if term.endswith("*") and longer[term] >= 0.95 * n:
             continue
         odds = ((n + 0.5) / (toxic_texts + 1)) / ((row["clean"] + 0.5) / (clean_texts + 1))
-        chosen[term] = float(np.log(odds))
+        doubt = 2 * np.sqrt(1 / (n + 0.5) + 1 / (row["clean"] + 0.5))  # two standard errors: keeps chance finds out
+        if np.log(odds) - doubt > _LEAST_LOG_ODDS:
+            chosen[term] = float(np.log(odds))
     best = sorted(chosen, key=lambda t: (-chosen[t] * np.log1p(toxic[t]), t))
     return {term: chosen[term] for term in best[:most_terms]}
 
