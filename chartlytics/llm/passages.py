@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,15 +137,20 @@ def _anchors(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, id long")
 
 
-def _passages(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
+def _passages(docs: DataFrame, id_col: str, text_col: str, print_col: str, window: int, anchor_words: int) -> DataFrame:
     """The stretches of words whose windows have one anchor, for the anchors listed in `shared`.
 
-    `begin` counts words; `print` tells texts with one id apart.
+    `begin` counts words; `print` tells texts with one id apart. Texts whose
+    print is in `copied` are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            columns = [batch.column(c) for c in (id_col, text_col, print_col, "shared", "copied")]
+            named = pa.RecordBatch.from_arrays(columns, names=["id", "text", "print", "shared", "copied"])
+            copied = zip(named.column("print").to_pylist(), named.column("copied").to_pylist())
+            wanted = [mark not in (prints or ()) for mark, prints in copied]
+            for part in slices(named.filter(pc.and_(pa.array(wanted, pa.bool_()), pc.is_valid(named.column("shared"))))):
                 words = Words(part.column("text"))
                 begin, anchors = window_anchors(words, window, anchor_words)
                 text = words.text_of_word()[begin]
@@ -230,8 +236,17 @@ def _repeated(passages: DataFrame, window: int) -> DataFrame:
     return passages.mapInArrow(match, "id long, print int, begin int, words int")
 
 
-def _without_spans(docs: DataFrame, text_col: str, print_col: str, spans_col: str, added: list[str]) -> DataFrame:
-    """Cut the spans out of the texts; fill the added columns n_words and n_removed."""
+def _copies(texts: DataFrame) -> DataFrame:
+    """(id, print) of texts that a document with a smaller id has too; all their windows are repeats."""
+    prints = texts.where("text is not null").select("id", "print", F.xxhash64("text").alias("long_print"))
+    first = prints.groupBy("print", "long_print").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return prints.join(first, ["print", "long_print"]).where("id > first").select("id", "print").distinct()
+
+
+def _without_spans(
+    docs: DataFrame, text_col: str, print_col: str, spans_col: str, window: int, added: list[str]
+) -> DataFrame:
+    """Cut the spans out of texts with at least a window of words; fill the added columns n_words and n_removed."""
     kept = [f for f in docs.schema.fields if f.name not in (print_col, spans_col)]
     schema = T.StructType([*kept, *(T.StructField(name, T.LongType()) for name in added)])
 
@@ -246,7 +261,7 @@ def _without_spans(docs: DataFrame, text_col: str, print_col: str, spans_col: st
                     first, n = words.first[i], words.first[i + 1] - words.first[i]
                     gone = np.zeros(n, dtype=bool)
                     for span in found or ():
-                        if span["print"] == mark:
+                        if span["print"] == mark and n >= window:
                             gone[span["begin"] : span["begin"] + span["words"]] = True
                     if gone.any():
                         removed[i] = int(gone.sum())
@@ -267,8 +282,8 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = 13,
-    anchor_words: int = 6,
-    share_rows: int = 20_000,
+    anchor_words: int = 5,
+    share_rows: int = 200_000,
 ) -> DataFrame:
     """Cut every word out of the texts that lies in a window also held by a document with a smaller id.
 
@@ -285,8 +300,11 @@ def remove_repeated_passages(
     docs = docs.drop("n_words", "n_removed")
     mark, key, spans = (free_name(n, docs) for n in ("_print", "_id", "_spans"))
     marked = docs.withColumn(key, F.col(id_col).cast("long")).withColumn(mark, F.hash(F.col(text_col)))
-    texts = marked.select(F.col(key).alias("id"), F.col(mark).alias("print"), F.col(text_col).alias("text"))
-    anchors = _anchors(texts.select("id", "text").where("id is not null"), window, anchor_words)
+    texts = marked.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), F.col(mark).alias("print"), F.col(text_col).alias("text")
+    )
+    copies = _copies(texts)
+    anchors = _anchors(texts.select("id", "text"), window, anchor_words)
     shared = stored(
         anchors.groupBy("anchor")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("rows"))
@@ -294,8 +312,15 @@ def remove_repeated_passages(
         .select("anchor", F.ceil(F.col("rows") / share_rows).cast("int").alias("shares")),
         "shared-anchors",
     )
-    by_document = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_set("anchor").alias("shared"))
-    passages = _passages(texts.join(by_document, "id"), window, anchor_words)
+    by_document = (
+        anchors.join(shared.select("anchor"), "anchor")
+        .groupBy("id")
+        .agg(F.collect_set("anchor").alias("shared"))
+        .join(copies.groupBy("id").agg(F.collect_set("print").alias("copied")), "id", "left")
+        .withColumnRenamed("id", key)
+    )
+    # Both joins to the documents are alike up to their exchange, so the texts are exchanged once.
+    passages = _passages(marked.join(by_document, key, "left"), key, text_col, mark, window, anchor_words)
     split = shared.where("shares > 1")
     single = F.lit(1)
     if split.isEmpty():
@@ -307,9 +332,12 @@ def remove_repeated_passages(
         taught = taught.select("*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(0).alias("role"))
         rows = passages.select("*", share.alias("share"), single.alias("role")).unionByName(taught, allowMissingColumns=True)
     dealt = rows.repartition("anchor", "share").sortWithinPartitions("anchor", "share", "role", "id")
+    whole = copies.select("id", "print", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("words"))
     found = (
         _repeated(dealt, window)
+        .union(whole)
         .groupBy(F.col("id").alias(key))
         .agg(F.collect_list(F.struct("print", "begin", "words")).cast(_SPAN).alias(spans))
     )
-    return _without_spans(marked.join(found, key, "left").drop(key), text_col, mark, spans, ["n_words", "n_removed"])
+    cut = _without_spans(marked.join(found, key, "left"), text_col, mark, spans, window, ["n_words", "n_removed"])
+    return cut.select(*docs.columns, "n_words", "n_removed")
