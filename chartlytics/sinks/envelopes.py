@@ -25,10 +25,11 @@ ORDER = ["week", "chart", "source_file"]
 def export_number_ones(weekly: DataFrame, total: int, out: str) -> None:
     """Write weekly number ones (with their order keys) as {total_entries, description, data}."""
     write_envelope(
-        weekly.select("chart", "date", "song", "artist", *ORDER),
+        weekly,
         ORDER,
         out,
         {"total_entries": total, "description": NUMBER_ONES_DESCRIPTION},
+        ["chart", "date", "song", "artist"],
     )
 
 
@@ -39,7 +40,7 @@ def export_distinct_number_ones(linked: DataFrame, stats, out: str) -> None:
     first week; `stats` is a number_one_statistics row.
     """
     write_envelope(
-        linked.select("song", "artist", "trackId", *ORDER),
+        linked,
         ORDER,
         out,
         {
@@ -48,4 +49,5 @@ def export_distinct_number_ones(linked: DataFrame, stats, out: str) -> None:
             "spotify_matches": stats["track_matches"],
             "description": DISTINCT_DESCRIPTION,
         },
+        ["song", "artist", "trackId"],
     )

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -40,12 +41,23 @@ def write_csv(df: DataFrame, out: str, single_file: bool = True) -> None:
     )
 
 
+def _stored_dates(spark: SparkSession, latest: str) -> list[tuple[str, str]]:
+    """(chart, date) of the latest copies written so far, one per chart."""
+    try:
+        copies = spark.read.schema("chart string, date string").json(latest)
+        return [tuple(row) for row in copies.select("chart", "date").collect()]
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return []
+        raise
+
+
 def write_chart_documents(archive: DataFrame, out: str) -> None:
     """One JSON document {date, data} per chart week under <out>/weeks/chart=<c>/week=<d>/.
 
     Only the weeks present are replaced (dynamic partition overwrite); other
-    weeks stay. The latest chart per chart is written under <out>/latest/,
-    replacing only the charts present. Nulls are written as null.
+    weeks stay. The latest chart per chart is written under <out>/latest/; it
+    is replaced only by a week of the same or a later date. Nulls are written as null.
     """
     docs = archive.select("chart", F.col("date").alias("week"), "date", "data")
     (
@@ -57,10 +69,13 @@ def write_chart_documents(archive: DataFrame, out: str) -> None:
         .json(f"{out}/weeks")
     )
     latest = Window.partitionBy("chart").orderBy(F.col("date").desc())
+    newest = archive.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select("chart", "date", "data")
+    stored = _stored_dates(archive.sparkSession, f"{out}/latest")
+    if stored:
+        kept = archive.sparkSession.createDataFrame(stored, "chart string, stored string")
+        newest = newest.join(kept, "chart", "left").where(F.col("stored").isNull() | (F.col("date") >= F.col("stored")))
     (
-        archive.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select("chart", "date", "data")
+        newest.select("chart", "date", "data")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**JSON_OPTIONS)
@@ -114,16 +129,20 @@ def write_archive(archive: DataFrame, out: str) -> None:
     archive.select("chart", "date").distinct().write.mode("overwrite").parquet(f"{out}/index")
 
 
-def write_envelope(rows: DataFrame, order: list[Column | str], out: str, header: dict) -> None:
+def write_envelope(
+    rows: DataFrame, order: list[Column | str], out: str, header: dict, fields: list[str] | None = None
+) -> None:
     """Write rows as one JSON file {<header fields>, "data": [rows in order]}.
 
+    Each row is written with `fields`, or with all its columns; other columns only give the order.
+
     An envelope is a single file, so its rows are ordered and written by one
     task; the rows are streamed as lines (the first carries the header, the
     last closes the array), never gathered into one value. The header values
     are small scalars such as counts and a description.
     """
     prefix = json.dumps(header, ensure_ascii=False)[:-1] + ', "data": ['
-    record = F.to_json(F.struct(*rows.columns), JSON_OPTIONS)
+    record = F.to_json(F.struct(*(fields or rows.columns)), JSON_OPTIONS)
     in_order = Window.orderBy(*order)
     line = F.concat(
         F.when(F.row_number().over(in_order) == 1, F.lit(prefix)).otherwise(F.lit(",")),
