@@ -31,3 +31,15 @@ def json_text(v: Column) -> Column:
 def is_json_string(v: Column) -> Column:
     """True when the JSON value is a string."""
     return F.schema_of_variant(v) == F.lit("STRING")
+
+
+def parse_single_object(text: Column) -> Column:
+    """The text parsed as VARIANT if it is exactly one JSON object, else null.
+
+    Parsing alone accepts text after the first value. Inside an array, closed
+    by a mark, the object must be all that comes before the mark.
+    """
+    parts = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    single = (F.try_variant_get(parts, "$[1]", "string") == "end") & F.variant_get(parts, "$[2]", "variant").isNull()
+    is_object = F.try_variant_get(parts, "$[0]", "struct<data:variant>").isNotNull()  # reads one key at most
+    return F.when(single & is_object, F.variant_get(parts, "$[0]", "variant"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.functions import date_folder, has_suffix, json_value_text
-from chartlytics.functions.json import is_json_string
+from chartlytics.functions.json import is_json_string, parse_single_object
 
 # The entries of a document, each field kept as a JSON value; an element that
 # is not a JSON object becomes null, which marks the document invalid.
@@ -18,9 +18,6 @@ ENTRY_VALUES = (
     "last_week:variant,peak_position:variant,weeks_on_chart:variant>>"
 )
 
-# JSON's insignificant white space.
-_JSON_SPACE = "[ \\t\\n\\r]"
-
 
 def scan_chart_files(files: DataFrame) -> DataFrame:
     """Every landed file whose name ends in '.json', whole, with its path.
@@ -33,23 +30,6 @@ def scan_chart_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _ends_object(content: Column) -> Column:
-    """The text ends with '}' apart from JSON white space.
-
-    Parsing alone accepts trailing text after the first value. The last
-    character settles almost every file; only text that ends in white space
-    needs the pattern.
-    """
-    return F.when(F.substring(content, -1, 1) == F.lit("}"), F.lit(True)).otherwise(
-        F.regexp_like(content, F.lit(f"\\}}{_JSON_SPACE}*$"))
-    )
-
-
-def _is_object(doc: Column) -> Column:
-    # Casting to a one-field struct succeeds only for a JSON object and reads one key at most.
-    return F.try_variant_get(doc, "$", "struct<date:variant>").isNotNull()
-
-
 def landed_documents(files: DataFrame) -> DataFrame:
     """Parse every '.json' landed file, once.
 
@@ -72,8 +52,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
         week.alias("week"),
         "landed_at",
         "length",
-        _ends_object(F.col("content")).alias("_ends"),
-        F.try_parse_json(F.col("content")).alias("_doc"),
+        parse_single_object(F.col("content")).alias("_doc"),
     )
     fields = parsed.select(
         "chart",
@@ -81,11 +60,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
         "week",
         "landed_at",
         "length",
-        (
-            F.col("_doc").isNotNull()
-            & _is_object(F.col("_doc"))
-            & F.coalesce(F.col("_ends"), F.lit(False))
-        ).alias("_parsed"),
+        F.col("_doc").isNotNull().alias("_parsed"),
         F.variant_get(F.col("_doc"), "$.date", "variant").alias("_date"),
         F.variant_get(F.col("_doc"), "$.data", "variant").isNull().alias("_no_data"),
         F.try_variant_get(F.col("_doc"), "$.data", ENTRY_VALUES).alias("_items"),

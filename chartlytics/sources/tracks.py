@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIRST = "$.tracks.items[0]"
-
+from chartlytics.functions.json import parse_single_object
 
-def _is_json_object_text(body: Column) -> Column:
-    return F.regexp_like(body, F.lit("^[ \\t\\n\\r]*\\{"))
+_FIRST = "$.tracks.items[0]"
 
 
 def with_response_items(responses: DataFrame) -> DataFrame:
@@ -15,11 +13,10 @@ def with_response_items(responses: DataFrame) -> DataFrame:
 
     Adds `_body` (VARIANT) and `n_items` (length of tracks.items).
     """
-    body = F.try_parse_json(F.col("body"))
     items = F.try_variant_get(F.col("_body"), "$.tracks.items", "array<variant>")
     return (
-        responses.where((F.col("status") == 200) & _is_json_object_text(F.col("body")))
-        .withColumn("_body", body)
+        responses.where(F.col("status") == 200)
+        .withColumn("_body", parse_single_object(F.col("body")))
         .withColumn("n_items", F.size(items))
         .where(items.isNotNull())
     )
