@@ -2,33 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows are large documents (whole files, whole pages): parsing
-# them is the expensive step, so a scan that yields too few splits is spread
-# over the session's cores first.
+# Tables whose rows are large documents (whole files, whole pages), which are costly to parse.
 DOCUMENT_TABLES = {"chart_files", "chart_pages"}
 
+#: Session setting: deal the rows of document tables out to so many partitions before parsing. Unset, a table is
+#: parsed in the splits it is stored in; set it where a table lies in fewer splits than there are cores.
+DOCUMENT_PARTITIONS = "spark.chartlytics.documentPartitions"
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a stored table: <root>/<name>.parquet."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's default parallelism when the scan has fewer splits.
-
-    A large table already scans as many splits and is returned unchanged; a
-    table held in one unsplittable file would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table `name` under `root`."""
     df = spark.read.parquet(table_path(root, name))
-    return spread(df) if name in DOCUMENT_TABLES else df
+    partitions = spark.conf.get(DOCUMENT_PARTITIONS, None) if name in DOCUMENT_TABLES else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table_glob(root: str, name: str) -> str:
