@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.llm.components import connected_components
-from chartlytics.llm.tables import free_name, stored
+from chartlytics.llm.tables import free_name, sorted_groups, stored
 
 #: The 240 shortest vectors of the lattice: two entries of 1 or -1, or eight of 1/2 with an even number of minus signs.
 _NEIGHBOURS = np.array(
@@ -109,26 +109,6 @@ def _hashed(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataF
     )
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Rows sorted by the keys, one table for each group."""
-    waiting: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        columns = [np.asarray(batch.column(k)) for k in keys]
-        new = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
-        for begin, end in zip([0, *new], [*new, len(batch)]):
-            if begin == end:
-                continue
-            key = tuple(c[begin] for c in columns)
-            if waiting and key != last:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(begin, end - begin))
-            last = key
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _met_before(one: np.ndarray, two: np.ndarray, cell: int) -> np.ndarray:
     """Whether pairs of vectors, given by their cells in all tables, also meet in a cell that comes before this one."""
     home_one, home_two = one[:, :, 0], two[:, :, 0]
@@ -150,7 +130,7 @@ def _linked(rows: DataFrame, threshold: float, tables: int) -> DataFrame:
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["cell", "low", "high"]):
+        for group in sorted_groups(batches, ["cell", "low", "high"]):
             group = group.combine_chunks()
             if len(group) < 2:
                 continue

@@ -4,9 +4,10 @@ Two permutations give all coordinates of a signature: the first scatters a
 text's shingles over a circle of 2**32 places, the second ranks the places and
 is turned by one place for each further coordinate. Texts that agree in a band
 of coordinates are candidates. A candidate is first compared with the least
-document of its bands; documents of one bucket that are still in different
-groups are then compared with each other, so that no link is lost to the
-short cut. Only exact similarities on whole shingle sets link documents.
+document of its bands. Documents of one bucket that are still in different
+groups then meet in blocks, where shared shingles are counted for all of them,
+so that no link is lost to the short cut; only links that join groups leave a
+block. Only exact similarities on whole shingle sets link documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.llm.components import connected_components
-from chartlytics.llm.tables import free_name, stored
+from chartlytics.llm.tables import free_name, sorted_groups, stored
 from chartlytics.llm.words import Words, mix, slices
 
 _BLOCK = 1 << 15
@@ -122,6 +123,71 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     )
 
 
+def _sets(texts: DataFrame, size: int) -> DataFrame:
+    """id and shingles of each text."""
+
+    def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"), size)
+                offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+                values = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(offsets, values)], names=["id", "shingles"]
+                )
+
+    return texts.select("id", "text").mapInArrow(list_, "id long, shingles array<long>")
+
+
+def joining_links(
+    sets: pa.ListArray, labels: np.ndarray, asking: np.ndarray, asked: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Places of similar sets, one of `asking` and one of `asked`, whose links join all labels that any such link joins."""
+    sizes = np.asarray(sets.value_lengths(), np.int64)
+    ends = np.cumsum(sizes)
+    _, shingle = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    listed = np.flatnonzero(asked[owner])
+    listed = listed[np.argsort(shingle[listed], kind="stable")]
+    holders = owner[listed]
+    held = np.bincount(shingle[listed], minlength=shingle.max(initial=-1) + 1)
+    first = np.cumsum(held) - held
+    labels = labels.copy()
+    links = []
+    for one in np.flatnonzero(asking):
+        own = shingle[ends[one] - sizes[one] : ends[one]]
+        many = held[own]
+        at = np.repeat(first[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        both = np.bincount(holders[at], minlength=len(sets))
+        similar = (both > 0) & (100 * both >= percent * (sizes[one] + sizes - both)) & (labels != labels[one])
+        if similar.any():
+            others = np.flatnonzero(similar)
+            joined, place = np.unique(labels[others], return_index=True)
+            links += [(one, other) for other in others[place]]
+            labels[np.isin(labels, joined)] = labels[one]
+    return links
+
+
+def _links_in_blocks(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join groups, from documents that meet in blocks of a bucket."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["bucket", "low", "high"]):
+            group = group.combine_chunks()
+            ids, labels, part = (np.asarray(group.column(c)) for c in ("id", "label", "part"))
+            low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+            asking, asked = part == low, part == high
+            if low == high:
+                names, label, members = np.unique(labels, return_inverse=True, return_counts=True)
+                asking = label != members.argmax()
+            links = joining_links(group.column("shingles").chunk(0), labels, asking, asked, percent)
+            if links:
+                one, two = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(ids[one]), pa.array(ids[two])], names=["a", "b"])
+
+    return blocks.mapInArrow(link, "a long, b long")
+
+
 def group_near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -130,6 +196,7 @@ def group_near_duplicates(
     percent: int = 75,
     bands: int = 24,
     rows: int = 4,
+    block_rows: int = 500,
 ) -> DataFrame:
     """Add n_shingles, component_id and kept to every document.
 
@@ -167,17 +234,25 @@ def group_near_duplicates(
         ),
         "bucket-labels",
     )
-    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_ = labelled.join(mixed.select("bucket"), "bucket")
-    one, two = open_.toDF("bucket", "a", "label_a"), open_.toDF("bucket", "b", "label_b")
-    rest = (
-        one.join(two, "bucket")
-        .where("a > b and label_a <> label_b")
-        .select("a", "b")
-        .distinct()
-        .join(first_pairs, ["a", "b"], "left_anti")
+    mixed = (
+        labelled.groupBy("bucket")
+        .agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count(F.lit(1)).alias("members"))
+        .where("x < y")
+        .select("bucket", F.ceil(F.col("members") / block_rows).cast("int").alias("parts"))
+    )
+    open_ = stored(labelled.join(mixed, "bucket"), "mixed-buckets")
+    sets = stored(_sets(texts.join(open_.select("id").distinct(), "id", "left_semi"), shingle_words), "candidate-sets")
+    blocks = (
+        open_.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "with"))
+        .withColumn("high", F.greatest("part", "with"))
+        .drop("parts", "with")
+        .join(sets, "id")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
     )
-    groups = connected_components(links.union(_confirmed(rest, texts, shingle_words, percent)))
+    groups = connected_components(links.union(_links_in_blocks(blocks, percent)))
 
     key, node = free_name("_id", docs), free_name("_node", docs)
     found = (

@@ -1,7 +1,11 @@
-"""Small helpers for jobs of several steps: free column names, stored steps, gapless numbers in groups."""
+"""Small helpers for jobs of several steps: free column names, stored steps, groups and numbers in them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +56,23 @@ def numbered_in_groups(df: DataFrame, group: list[str], order: list[str], number
         .withColumn(number_col, (F.col(start) + place - 1).cast("bigint"))
         .select(*df.columns, number_col)
     )
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows sorted by the keys, one table for each group."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        columns = [np.asarray(batch.column(k)) for k in keys]
+        new = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        for begin, end in zip([0, *new], [*new, len(batch)]):
+            if begin == end:
+                continue
+            key = tuple(c[begin] for c in columns)
+            if waiting and key != last:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(begin, end - begin))
+            last = key
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chartlytics.llm import lattice_duplicates, near_duplicates, passages, sharding, surrogates, toxicity
@@ -55,8 +56,9 @@ def test_near_duplicate_documents(spark):
     links = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     label = components(links, range(len(sets)))
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, bucket string")
-    found = near_duplicates.group_near_duplicates(df).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), label[i]) for i in label}
+    for block_rows in (500, 3):
+        found = near_duplicates.group_near_duplicates(df, block_rows=block_rows).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), label[i]) for i in label}
 
 
 def test_repeated_passages(spark):
@@ -125,3 +127,21 @@ def test_toxicity_on_held_out_texts(spark):
     new = df.where("doc_id >= 1000").union(spark.createDataFrame([(9001, text(0) + " grumbld", 1), (9002, None, 0), (9003, "", 0)], df.schema))
     for row in toxicity.score_toxicity(new, model).collect():
         assert (row["score"] >= 0.3) == bool(row["toxic"])
+
+
+def test_links_of_a_bucket_join_what_all_similar_pairs_join():
+    draw = np.random.default_rng(5)
+    bases = [draw.integers(0, 10**9, 40) for _ in range(6)]
+    sets = [np.unique(np.where(draw.random(40) < 0.12, draw.integers(0, 10**9, 40), bases[k % 6])) for k in range(90)]
+    sets.append(np.array([], np.int64))
+    ids = range(len(sets))
+    common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a in ids for b in range(a)}
+    pairs = [(a, b) for (a, b), n in common.items() if n and 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)]
+    column, everyone, even = pa.array([s.tolist() for s in sets], pa.list_(pa.int64())), np.ones(len(sets), bool), np.arange(len(sets)) % 2 == 0
+
+    found = near_duplicates.joining_links(column, np.arange(len(sets)), everyone, everyone, 75)
+    label = components(pairs, ids)
+    assert components(found, ids) == label
+    assert len(found) == len(sets) - len(set(label.values())) < len(pairs)
+    across = near_duplicates.joining_links(column, np.arange(len(sets)), even, ~even, 75)
+    assert components(across, ids) == components([(a, b) for a, b in pairs if (a - b) % 2], ids)
