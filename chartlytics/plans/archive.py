@@ -20,7 +20,7 @@ def latest_chart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_on_date(
-    spark: SparkSession, root: str, chart: str = "pulse-100", date: str = "1977-06-18"
+    spark: SparkSession, root: str, chart: str = "indie-pe", date: str = "1973-06-09"
 ) -> DataFrame:
     return ops.chart_on_date(_archive(spark, root), chart, date)
 
