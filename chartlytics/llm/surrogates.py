@@ -51,8 +51,16 @@ def _whole(pattern: str) -> str:
     return f"^(?:{pattern})$"
 
 
+def _has_check_digit(number: Column) -> Column:
+    """Whether the last digit is the one that card numbers must end with."""
+    return F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
+
+
 def _parts(match: Column) -> Column:
-    """The values in one match: (before, kind, value); `before` is text that stays."""
+    """The values in one match: (before, kind, value); `before` is text that stays.
+
+    Long numbers whose check digit is wrong are no card numbers; they have no kind.
+    """
 
     def part(before: Column, kind: Column | str, value: Column) -> Column:
         kind = F.lit(kind) if isinstance(kind, str) else kind
@@ -73,6 +81,7 @@ def _parts(match: Column) -> Column:
         reversed([k for k in PATTERNS if k not in ("secret", "name")]),
         F.lit("phone"),
     )
+    kind = F.when((kind != "card") | _has_check_digit(match), kind)
     after_label = F.substring(match, F.length(label) + 1, F.length(match))
     return (
         F.when(label != "", F.array(part(label, "secret", after_label)))
@@ -128,6 +137,11 @@ def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Colu
         end = F.when(kind == "female name", F.lit(vowels[0])).otherwise(_pick(consonants, number(length - 1)))
         return F.concat(body, end)
 
+    number_like = F.array_join(F.transform(characters, same_form), "")
+    all_but_last = F.substring(number_like, F.lit(1), F.length(value) - 1)
+    check_digit = F.filter(
+        F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: _has_check_digit(F.concat(all_but_last, d))
+    )[0]
     names = reduce(
         lambda rest, s: F.when(value.rlike(s[0]), name(*s[1:])).otherwise(rest), reversed(list(_SCRIPTS.values())), F.lit("")
     )
@@ -137,7 +151,8 @@ def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Colu
     return (
         F.when(kind.endswith("name"), cased)
         .when(kind == "address", octets)
-        .otherwise(F.array_join(F.transform(characters, same_form), ""))
+        .when((kind == "card") & _has_check_digit(value), F.concat(all_but_last, check_digit))
+        .otherwise(number_like)
     )
 
 
@@ -170,8 +185,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     """Replace personal data and secrets in the texts and add how many values were replaced.
 
     Kinds: e-mail and IP addresses, phone, card, account and identity numbers,
-    secrets after a label such as `password=`, and names after a title. Digits
-    stay digits and letters letters of the same case; names keep their script,
+    secrets after a label such as `password=`, and names after a title. Card
+    numbers have a right check digit, before and after; other long numbers stay
+    as they are. Digits stay digits and letters letters of the same case; names keep their script,
     and given names the gender of the title. Null texts stay null. Equal texts
     are worked on once. A column named like `count_col` is replaced.
     """
@@ -188,13 +204,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
         .select(one, two, "at", "part", "found.*")
     )
     matches = stored(matches, "personal-data")
-    replacements = assign_replacements(matches.select("kind", "value").distinct(), key)
+    replacements = assign_replacements(matches.where("kind is not null").select("kind", "value").distinct(), key)
+    new = F.concat("before", F.coalesce("replacement", "value")).alias("new")
     by_text = (
-        matches.join(replacements, ["kind", "value"])
+        matches.join(replacements, ["kind", "value"], "left")
         .groupBy(one, two, "at")
-        .agg(F.array_sort(F.collect_list(F.struct("part", F.concat("before", "replacement").alias("new")))).alias("parts"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("part", new))).alias("parts"),
+            F.count("replacement").alias("n"),
+        )
         .groupBy(one, two)
-        .agg(F.array_sort(F.collect_list(F.struct("at", F.array_join("parts.new", "").alias("new"), F.size("parts").alias("n")))).alias(made))
+        .agg(F.array_sort(F.collect_list(F.struct("at", F.array_join("parts.new", "").alias("new"), "n"))).alias(made))
     )
     between = F.split(text, ANY_PATTERN, -1)
     whole = F.array_join(F.zip_with(between, F.col(f"{made}.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

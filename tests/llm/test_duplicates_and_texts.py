@@ -110,6 +110,16 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert len({r["replacement"] for r in few}) == 300 and not {r["replacement"] for r in few} & {r["value"] for r in few}
 
 
+def test_only_numbers_with_a_right_check_digit_are_cards(spark):
+    # Card numbers made up for this test; the second has a wrong check digit.
+    df = spark.createDataFrame([(1, "paid 4539 1488 0343 6467 for order 4539148803436468.")], "doc_id long, text string")
+    row = surrogates.replace_personal_data(df, "key").first()
+    made = re.fullmatch(r"paid (4\d{3} \d{4} \d{4} \d{4}) for order 4539148803436468\.", row["text"])
+    assert made and made[1] != "4539 1488 0343 6467" and row["n_replaced"] == 1
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(made[1].replace(" ", "")))]
+    assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("aeioubdgklmn", k=6)) for _ in range(300)]
