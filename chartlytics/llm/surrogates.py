@@ -192,13 +192,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     are worked on once. A column named like `count_col` is replaced.
     """
     docs = docs.drop(count_col)
-    one, two, made = (free_name(n, docs) for n in ("_text_a", "_text_b", "_made"))
+    one, two, matched, made = (free_name(n, docs) for n in ("_text_a", "_text_b", "_matches", "_made"))
     text = F.col(text_col)
     has_any = F.coalesce(text.rlike(ANY_PATTERN), F.lit(False))
-    keyed = docs.where(has_any).withColumn(one, F.xxhash64(text)).withColumn(two, F.hash(text))
+    keyed = stored(
+        docs.where(has_any)
+        .withColumn(one, F.xxhash64(text))
+        .withColumn(two, F.hash(text))
+        .withColumn(matched, F.regexp_extract_all(text_col, F.lit(ANY_PATTERN), F.lit(0))),
+        "texts-with-personal-data",
+    )
     matches = (
         keyed.groupBy(one, two)
-        .agg(F.first(F.regexp_extract_all(text_col, F.lit(ANY_PATTERN), F.lit(0))).alias("matches"))
+        .agg(F.first(matched).alias("matches"))
         .select(one, two, F.posexplode("matches").alias("at", "match"))
         .select(one, two, "at", F.posexplode(_parts(F.col("match"))).alias("part", "found"))
         .select(one, two, "at", "part", "found.*")
@@ -219,5 +225,5 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     between = F.split(text, ANY_PATTERN, -1)
     whole = F.array_join(F.zip_with(between, F.col(f"{made}.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     count = F.aggregate(f"{made}.n", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    replaced = keyed.join(by_text, [one, two]).withColumn(count_col, count).withColumn(text_col, whole)
+    replaced = keyed.drop(matched).join(by_text, [one, two]).withColumn(count_col, count).withColumn(text_col, whole)
     return docs.where(~has_any).withColumn(count_col, F.lit(0).cast("bigint")).unionByName(replaced.select(*docs.columns, count_col))
