@@ -143,9 +143,9 @@ def run_number_one_mart(
     facts.write.mode("overwrite").parquet(f"{out}/hot_ones")
     facts = spark.read.parquet(f"{out}/hot_ones")
 
-    stats = mart_ops.number_one_statistics(weekly, enriched).first()
+    links = songs.join(dimension.select("song", "artist", "trackId"), ["song", "artist"], "left")
+    stats = mart_ops.number_one_statistics(weekly, links).first()
     export_number_ones(weekly, stats["total_chart_weeks"], f"{out}/number_ones")
-    links = songs.join(mart_ops.latest_track_links(responses), ["song", "artist"], "left")
     export_distinct_number_ones(links, stats, f"{out}/distinct_number_ones")
     return {"artist_songs": dimension, "hot_ones": facts}
 

@@ -40,17 +40,18 @@ def enrich_tracks(spark: SparkSession, root: str) -> DataFrame:
 def track_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct number-one song with the track link of its latest usable response.
 
-    Requests are formed once per distinct song (not per week), and the stored
-    responses are reduced to one per search key before the lookup join.
+    One search request is formed per distinct song (not per week), and the
+    stored responses are reduced to one per search key before they are joined
+    to the requests.
     """
-    return enrich_tracks(spark, root)
+    return ops.enrich_tracks(track_search_requests(spark, root), _responses(spark, root))
 
 
 def song_dimension(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_dimension(enrich_tracks(spark, root))
 
 
-def _weekly(spark: SparkSession, root: str) -> DataFrame:
+def saved_weekly_number_ones(spark: SparkSession, root: str) -> DataFrame:
     """Weekly number ones with order keys, checkpointed: one row per chart week.
 
     Several steps read it; the checkpoint parses the landed files once and
@@ -60,32 +61,32 @@ def _weekly(spark: SparkSession, root: str) -> DataFrame:
     return ops.weekly_number_ones_ordered(_files(spark, root)).checkpoint(eager=True)
 
 
-def _weekly_and_dimension(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    weekly = _weekly(spark, root)
+def weekly_and_dimension(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    weekly = saved_weekly_number_ones(spark, root)
     songs = ops.first_spellings(weekly)
     dimension = ops.song_dimension(ops.enrich_tracks(songs, _responses(spark, root)))
     return weekly, dimension
 
 
 def resolve_song_ids(spark: SparkSession, root: str) -> DataFrame:
-    weekly, dimension = _weekly_and_dimension(spark, root)
+    weekly, dimension = weekly_and_dimension(spark, root)
     return ops.resolve_song_ids(weekly, dimension).select("chart", "date", "songId")
 
 
 def number_one_facts(spark: SparkSession, root: str) -> DataFrame:
-    weekly, dimension = _weekly_and_dimension(spark, root)
+    weekly, dimension = weekly_and_dimension(spark, root)
     return ops.number_one_facts(ops.resolve_song_ids(weekly, dimension))
 
 
 def lost_number_one_weeks(spark: SparkSession, root: str) -> DataFrame:
-    weekly, dimension = _weekly_and_dimension(spark, root)
+    weekly, dimension = weekly_and_dimension(spark, root)
     return ops.lost_number_one_weeks(
         weekly.select("chart", "date", "song", "artist"), dimension
     )
 
 
 def number_one_statistics(spark: SparkSession, root: str) -> DataFrame:
-    weekly = _weekly(spark, root)
+    weekly = saved_weekly_number_ones(spark, root)
     enriched = ops.enrich_tracks(ops.first_spellings(weekly), _responses(spark, root))
     return ops.number_one_statistics(weekly, enriched)
 

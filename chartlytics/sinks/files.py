@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartlytics.operators.numbering import sequence_ids
+
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -136,20 +138,22 @@ def write_envelope(
 
     Each row is written with `fields`, or with all its columns; other columns only give the order.
 
-    An envelope is a single file, so its rows are ordered and written by one
-    task; the rows are streamed as lines (the first carries the header, the
-    last closes the array), never gathered into one value. The header values
-    are small scalars such as counts and a description.
+    `order` must leave no ties. Rows are encoded, sorted and numbered in
+    parallel and kept in the shared checkpoint folder; one task then copies the
+    finished lines into the single file. The first line carries the header,
+    small scalars such as counts and a description, and the last closes the array.
     """
     prefix = json.dumps(header, ensure_ascii=False)[:-1] + ', "data": ['
     record = F.to_json(F.struct(*(fields or rows.columns)), JSON_OPTIONS)
-    in_order = Window.orderBy(*order)
+    keys = [F.col(key).alias(f"key{i}") if isinstance(key, str) else key.alias(f"key{i}") for i, key in enumerate(order)]
+    encoded = sequence_ids(rows.select(record.alias("record"), *keys), [f"key{i}" for i in range(len(order))], "line")
+    last = encoded.agg(F.max("line")).first()[0]
     line = F.concat(
-        F.when(F.row_number().over(in_order) == 1, F.lit(prefix)).otherwise(F.lit(",")),
-        record,
-        F.when(F.lead(F.lit(1)).over(in_order).isNull(), F.lit("]}")).otherwise(F.lit("")),
+        F.when(F.col("line") == 1, F.lit(prefix)).otherwise(F.lit(",")),
+        "record",
+        F.when(F.col("line") == last, F.lit("]}")).otherwise(F.lit("")),
     )
-    lines = rows.select(line.alias("value"))
-    if lines.isEmpty():
+    lines = encoded.select(line.alias("value"))
+    if last is None:
         lines = rows.sparkSession.range(1).select(F.lit(prefix + "]}").alias("value"))
     lines.coalesce(1).write.mode("overwrite").text(out)
