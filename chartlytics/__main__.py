@@ -23,7 +23,7 @@ from chartlytics.plans import jobs
 from chartlytics.sources.landing import FLAT, NESTED, read_landing_folder, stream_landing_folder
 from chartlytics.sources.tables import read_table, table_glob
 from chartlytics.streaming.capture_log import read_landed_stream
-from chartlytics.streaming.ingest import current_archive, ingest_landed_files
+from chartlytics.streaming.ingest import ingest_landed_files, publish_current
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -36,7 +36,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         )
         store = f"{args.out}/store"
         ingest_landed_files(stream, store, f"{args.out}/checkpoint")
-        return current_archive(spark, store, read_table(spark, args.tables, "chart_archive"))
+        return publish_current(spark, store, read_table(spark, args.tables, "chart_archive"))
     if args.landing and args.job in ("analytics", "mart"):
         files = read_landing_folder(spark, args.landing, layout, args.chart)
         if args.job == "analytics":
