@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartlytics.functions.text import strip_whitespace
+
 
 def json_int(v: Column) -> Column:
     """Lenient 32-bit integer of a JSON value.
@@ -12,7 +14,9 @@ def json_int(v: Column) -> Column:
     allowed) gives that integer. Anything else, JSON null, a missing value or a
     value outside the 32-bit range gives null.
     """
-    return F.try_variant_get(v, "$", "int")
+    text = strip_whitespace(F.try_variant_get(v, "$", "string"))
+    from_text = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(is_json_string(v), from_text).otherwise(F.try_variant_get(v, "$", "int"))
 
 
 def json_value_text(v: Column) -> Column:

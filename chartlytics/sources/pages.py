@@ -151,6 +151,7 @@ def extract_page(html: str) -> tuple[str | None, list[dict[str, str]]]:
                 and LABEL_CLASS in n.classes()
                 and (prev := _previous_element(n)) is not None
                 and prev.tag == "h3"
+                and prev.attrs.get("id") == TITLE_ID
             ),
         }
         for name, position in CELL_POSITIONS.items():

@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from chartlytics.functions.json import parse_single_object
+from chartlytics.functions.json import json_int, parse_single_object
 from chartlytics.sinks import files
+from chartlytics.sources.pages import extract_page
 from chartlytics.streaming import capture_log
 
 SCHEMA = "key string, value long"
@@ -50,3 +51,29 @@ def test_only_a_single_json_object_is_parsed(spark):
     df = spark.createDataFrame([(t,) for t in good + bad], "text string")
     parsed = [r[0] for r in df.select(parse_single_object(F.col("text")).isNotNull()).collect()]
     assert parsed == [True] * len(good) + [False] * len(bad)
+
+
+def test_an_envelope_keeps_the_order_of_many_partitions(spark, scratch):
+    rows = spark.range(5_000).select((F.lit(4_999) - F.col("id")).alias("n")).repartition(7)
+    files.write_envelope(rows, ["n"], scratch, {"total": 5_000})
+    (part,) = [f for f in os.listdir(scratch) if f.startswith("part-")]
+    with open(os.path.join(scratch, part)) as text:
+        assert [row["n"] for row in json.load(text)["data"]] == list(range(5_000))
+
+
+def test_ranks_are_read_from_text_without_white_space_only(spark):
+    # Ranks as charts print them, and deliberately broken ones made up for this test.
+    texts = ["7", " 7 ", "\u00a07", "+7", "\u00007", "3.7", "1_0", "-", "", "99999999999", "7\n"]
+    values = [json.dumps(t) for t in texts] + ["7", "3.7", "true", "null", "99999999999", "[7]"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    found = [r[0] for r in df.select(json_int(F.parse_json("value"))).collect()]
+    assert found == [7, 7, 7, 7, None, None, None, None, None, None, 7, 7, 3, 1, None, None, None]
+
+
+def test_the_artist_follows_the_title_heading():
+    row = (
+        '<div class="o-chart-results-list-row-container"><h3>Gains</h3><span class="c-label">New</span>'
+        '<h3 id="title-of-a-story">Song</h3><span class="c-label">Singer</span></div>'
+    )
+    _, (fields,) = extract_page(row)
+    assert (fields["song"], fields["artist"]) == ("Song", "Singer")
