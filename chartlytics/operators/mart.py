@@ -227,11 +227,15 @@ def number_one_history(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 def number_one_on_date(facts: DataFrame, dimension: DataFrame, day: str = "1977-06-22") -> DataFrame:
     """Facts whose week [D, D + 6 days] holds the given day, with their songs.
 
+    Dates are text, padded or not, that begins with the year; a range of years
+    reaches the scan and leaves few rows to parse.
     Columns: chart, date, artist, song, trackId.
     """
     d = parse_strict_day(F.col("date"))
     target = F.to_date(F.lit(day))
-    covering = facts.where((d <= target) & (target <= F.date_add(d, 6)))
+    first_year, last_year = (F.substring(c.cast("string"), 1, 4) for c in (F.date_sub(target, 6), target))
+    in_years = F.col("date").between(first_year, F.concat(last_year, F.lit("-~")))
+    covering = facts.where(in_years & (d <= target) & (target <= F.date_add(d, 6)))
     return number_one_history(covering, dimension)
 
 
@@ -241,29 +245,26 @@ def number_one_on_lookup_days(
     """Answer a table of requested days: each chart week covering each valid day.
 
     A day D' is covered by a fact of the same chart dated D when
-    D <= D' <= D + 6. Each valid lookup is expanded to the seven chart dates
-    that could cover it, turning the interval test into an equi-join on
-    (chart, date) that Spark can hash-partition; no range or cartesian join
+    D <= D' <= D + 6. Each fact is expanded to the seven days that it covers
+    (lookups, which can be far more, are not), turning the interval test into an equi-join on
+    (chart, day) that Spark can hash-partition; no range or cartesian join
     is planned. Invalid day texts give no row.
     Columns: lookup_id, chart, day, date, artist, song, trackId.
     """
     days = lookups.select(
         "lookup_id", "chart", parse_strict_day(F.col("day")).alias("day")
     ).where(F.col("day").isNotNull())
-    candidates = days.select(
-        "lookup_id",
-        "chart",
-        "day",
-        F.explode(F.sequence(F.date_sub("day", 6), F.col("day"))).alias("_d"),
+    dated = facts.select("chart", "date", "songId", parse_strict_day(F.col("date")).alias("_first")).where(
+        F.col("_first").isNotNull()
     )
-    dated = facts.select(
+    covered = dated.select(
         F.col("chart").alias("_chart"),
         "date",
         "songId",
-        parse_strict_day(F.col("date")).alias("_fd"),
-    ).where(F.col("_fd").isNotNull())
-    matched = candidates.join(
-        dated, (candidates["chart"] == dated["_chart"]) & (candidates["_d"] == dated["_fd"])
+        F.explode(F.sequence(F.col("_first"), F.date_add("_first", 6))).alias("_day"),
+    )
+    matched = days.join(
+        covered, (days["chart"] == covered["_chart"]) & (days["day"] == covered["_day"])
     ).select("lookup_id", "chart", "day", "date", "songId")
     dim = dimension.select(F.col("id").alias("_id"), "artist", "song", "trackId")
     return matched.join(dim, matched["songId"] == dim["_id"], "left").select(

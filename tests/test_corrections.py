@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from chartlytics.functions.json import json_int, parse_single_object
+from chartlytics.operators import mart
 from chartlytics.sinks import files
 from chartlytics.sources.pages import extract_page
 from chartlytics.streaming import capture_log
@@ -77,3 +78,13 @@ def test_the_artist_follows_the_title_heading():
     )
     _, (fields,) = extract_page(row)
     assert (fields["song"], fields["artist"]) == ("Song", "Singer")
+
+
+def test_the_number_one_of_a_day_is_found_by_padded_and_unpadded_dates(spark):
+    facts = spark.createDataFrame(
+        [(1, "pulse", "1977-12-31", 1), (2, "folk", "1978-1-1", 1), (3, "rap", "1977-12-24", 1)],
+        "id long, chart string, date string, songId long",
+    )
+    songs = spark.createDataFrame([(1, "Bo", "Song", None)], "id long, artist string, song string, trackId string")
+    found = mart.number_one_on_date(facts, songs, "1978-01-03")
+    assert sorted(row["chart"] for row in found.collect()) == ["folk", "pulse"]
