@@ -8,6 +8,7 @@ texts, are drawn again until none does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,28 @@ _SCRIPTS = {
     "Latin": ("", "aeiou", "bdfgklmnprstv"),
 }
 
+#: What characters outside ASCII in a secret are drawn from: a class that tells them, and characters of their kind.
+_ALPHABETS = (
+    (r"[\p{IsCyrillic}&&\p{Lu}]", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"),
+    (r"[\p{IsCyrillic}&&\p{L}]", "абвгдежзиклмнопрстуфхцчшэюя"),
+    (r"[\p{IsGreek}&&\p{Lu}]", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"),
+    (r"[\p{IsGreek}&&\p{L}]", "αβγδεζηθικλμνξοπρστυφχψω"),
+    (r"[\p{IsArabic}&&\p{L}]", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+    (r"[\p{IsHebrew}&&\p{L}]", "אבגדהוזחטיכלמנסעפצקרשת"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह"),
+    (r"[\p{IsThai}&&\p{L}]", "กขคงจฉชซญดตถทธนบปผพฟภมยรลวสหอ"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめもやゆよらりるれろわ"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホマミムメモヤユヨラリルレロワ"),
+    (r"\p{IsHangul}", "가나다라마바사아자차카타파하고노도로모보소오조초코토포호구누두루무부수우주추쿠투푸후"),
+    (r"\p{IsHan}", "山川水火木金土日月天人口手足目耳心力田石竹米糸貝車雨風花草虫魚鳥馬牛羊犬"),
+    (r"\p{Lu}", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
+    (r"\p{N}", "0123456789"),
+)
+_SYMBOLS = "!#$%&*+-.:;=?@^_~"
+#: A secret that is hidden already, with the punctuation after it.
+_MASKED = r"^[*＊∗•●○·∙.…_#█■-]+[,;:)\]}>]*$"
+
 
 def _whole(pattern: str) -> str:
     return f"^(?:{pattern})$"
@@ -83,8 +106,9 @@ def _parts(match: Column) -> Column:
     )
     kind = F.when((kind != "card") | _has_check_digit(match), kind)
     after_label = F.substring(match, F.length(label) + 1, F.length(match))
+    secret = F.when(~after_label.rlike(_MASKED), "secret")
     return (
-        F.when(label != "", F.array(part(label, "secret", after_label)))
+        F.when(label != "", F.array(part(label, secret, after_label)))
         .when(title != "", names)
         .otherwise(F.array(part(F.lit(""), kind, match)))
     )
@@ -94,31 +118,45 @@ def _pick(letters: str, number: Column) -> Column:
     return F.substring(F.lit(letters), (number % len(letters) + 1).cast("int"), F.lit(1))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often `use` needs it, also for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """A made-up value of the same kind and form, fixed by the key, the value and the attempt."""
-    seed = F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string"))
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 32)), lambda i: F.sha2(F.concat(seed, F.lit("#"), i), 512))
-    stream = F.array_join(blocks, "")
+    seed = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string")), 256)
+    return _once(seed, lambda seed: _drawn(kind, value, attempt, seed))
 
-    def number(i: Column) -> Column:
-        return F.conv(F.substring(stream, i * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
-    characters = F.sequence(F.lit(0), F.length(value) - 1)
-    hexadecimal = value.rlike("^[0-9a-fA-F]+$")
-    last_dot = F.length(value) - F.locate(".", F.reverse(value))
+def _drawn(kind: Column, value: Column, attempt: Column, seed: Column) -> Column:
+    def number(i: Column) -> Column:
+        return F.conv(F.substring(F.sha2(F.concat(seed, F.lit("#"), i.cast("string")), 256), 1, 4), 16, 10).cast("int")
+
+    letters_and_digits = F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
+    facts = F.struct(
+        F.split(value, "").alias("characters"),
+        value.rlike("^[0-9a-fA-F]+$").alias("hexadecimal"),
+        (F.length(value) - F.locate(".", F.reverse(value))).alias("last_dot"),
+        ((kind == "secret") & (2 * letters_and_digits < F.length(value))).alias("symbolic"),
+        ((kind == "phone") & value.startswith("+")).alias("international"),
+    )
 
-    def same_form(i: Column) -> Column:
-        letter, before = F.substring(value, i + 1, F.lit(1)), F.substring(value, i, F.lit(1))
-        stays = ((kind == "email") & (i >= last_dot)) | ((kind == "phone") & (i < 3) & value.startswith("+")) | (
+    def same_form(letter: Column, i: Column, facts: Column) -> Column:
+        after_digit = (i > 0) & F.get(facts["characters"], i - 1).rlike("[0-9]")
+        stays = ((kind == "email") & (i >= facts["last_dot"])) | (facts["international"] & (i < 3)) | (
             (kind.isin("card", "account")) & (i == 0)
         )
+        other = F.when(facts["symbolic"], _pick(_SYMBOLS, number(i))).otherwise(letter)
+        for script, letters in reversed(_ALPHABETS):
+            other = F.when(letter.rlike(script), _pick(letters, number(i))).otherwise(other)
         return (
             F.when(stays, letter)
-            .when(letter.rlike("[1-9]") & ((i == 0) | ~before.rlike("[0-9]")), _pick("123456789", number(i)))
+            .when(letter.rlike("[1-9]") & ~after_digit, _pick("123456789", number(i)))
             .when(letter.rlike("[0-9]"), _pick("0123456789", number(i)))
-            .when(~letter.rlike("[a-zA-Z]"), letter)
-            .when(hexadecimal & letter.rlike("[a-z]"), _pick("abcdef", number(i)))
-            .when(hexadecimal, _pick("ABCDEF", number(i)))
+            .when(~letter.rlike("[a-zA-Z]"), other)
+            .when(facts["hexadecimal"] & letter.rlike("[a-z]"), _pick("abcdef", number(i)))
+            .when(facts["hexadecimal"], _pick("ABCDEF", number(i)))
             .when(letter.rlike("[a-z]"), _pick("abcdefghijklmnopqrstuvwxyz", number(i)))
             .otherwise(_pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", number(i)))
         )
@@ -137,11 +175,19 @@ def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Colu
         end = F.when(kind == "female name", F.lit(vowels[0])).otherwise(_pick(consonants, number(length - 1)))
         return F.concat(body, end)
 
-    number_like = F.array_join(F.transform(characters, same_form), "")
-    all_but_last = F.substring(number_like, F.lit(1), F.length(value) - 1)
-    check_digit = F.filter(
-        F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: _has_check_digit(F.concat(all_but_last, d))
-    )[0]
+    number_like = _once(
+        facts, lambda facts: F.array_join(F.transform(facts["characters"], lambda letter, i: same_form(letter, i, facts)), "")
+    )
+    # Short forms can run out of different values; after a few attempts they grow by some digits.
+    more = F.array_join(
+        F.transform(F.sequence(F.lit(0), F.least(attempt - 5, F.lit(20))), lambda i: _pick("0123456789", number(i + 1_000_000))), ""
+    )
+    more = F.when((attempt >= 5) & kind.isin("email", "phone", "secret"), more).otherwise(F.lit(""))
+    digits = F.array(*[F.lit(str(d)) for d in range(10)])
+    card = _once(
+        F.substring(number_like, F.lit(1), F.length(value) - 1),
+        lambda start: F.concat(start, F.filter(digits, lambda d: _has_check_digit(F.concat(start, d)))[0]),
+    )
     names = reduce(
         lambda rest, s: F.when(value.rlike(s[0]), name(*s[1:])).otherwise(rest), reversed(list(_SCRIPTS.values())), F.lit("")
     )
@@ -151,8 +197,9 @@ def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Colu
     return (
         F.when(kind.endswith("name"), cased)
         .when(kind == "address", octets)
-        .when((kind == "card") & _has_check_digit(value), F.concat(all_but_last, check_digit))
-        .otherwise(number_like)
+        .when((kind == "card") & _has_check_digit(value), card)
+        .when(kind == "email", F.concat(more, number_like))
+        .otherwise(F.concat(number_like, more))
     )
 
 
@@ -187,7 +234,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     Kinds: e-mail and IP addresses, phone, card, account and identity numbers,
     secrets after a label such as `password=`, and names after a title. Card
     numbers have a right check digit, before and after; other long numbers stay
-    as they are. Digits stay digits and letters letters of the same case; names keep their script,
+    as they are, and so do secrets that are masked already. Digits stay digits and letters letters of the same case; names keep their script,
     and given names the gender of the title. Null texts stay null. Equal texts
     are worked on once. A column named like `count_col` is replaced.
     """

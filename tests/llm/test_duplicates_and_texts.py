@@ -120,6 +120,21 @@ def test_only_numbers_with_a_right_check_digit_are_cards(spark):
     assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def test_masked_secrets_stay_and_others_keep_their_script(spark):
+    # Secrets made up for this test.
+    texts = ["password=********", "pwd: ••••••••, ok", "secret=......", "password=пароль", "token=ΚΛΕΙΔΙ", "secret=秘密山川秘密", "pwd=$!$!%%&?"]
+    texts += [f"token=$$$$$-{d}" for d in range(10)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in surrogates.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    assert found[:3] == texts[:3]
+    assert re.fullmatch("password=[а-я]{6}", found[3]) and re.fullmatch("token=[Α-Ω]{6}", found[4])
+    assert re.fullmatch("secret=[\u4e00-\u9fff]{6}", found[5]) and re.fullmatch(r"pwd=[^\w\s]{8}", found[6])
+    assert len(set(found)) == len(texts) and not set(found[3:]) & set(texts)
+    digits = spark.range(1000).select(F.lit("phone").alias("kind"), F.format_string("+12%03d", "id").alias("value"))
+    made = {r["replacement"] for r in surrogates.assign_replacements(digits, "key").collect()}
+    assert len(made) == 1000 and not made & {f"+12{i:03d}" for i in range(1000)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("aeioubdgklmn", k=6)) for _ in range(300)]
