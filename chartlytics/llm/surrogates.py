@@ -31,7 +31,8 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)",
+    # A whole row of numbers, up to one that begins an e-mail or IP address or a phone number with dots.
+    "card": r"(?<![\d-])(?=\d(?:[ -]?\d){12})\d++(?:[ -]\d++(?!\.\d{1,3}\.\d|[A-Za-z0-9._%+-]*+@))*+",
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
 }
 #: All kinds at once. The checks for a word's beginning and for what can follow come first: they settle most places.
@@ -79,23 +80,88 @@ def _has_check_digit(number: Column) -> Column:
     return F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
 
 
-def _parts(match: Column) -> Column:
-    """The values in one match: (before, kind, value); `before` is text that stays.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often `use` needs it, also for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _part(before: Column, kind: Column | str, value: Column) -> Column:
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return F.struct(before.alias("before"), kind.alias("kind"), value.alias("value"))
+
 
-    Long numbers whose check digit is wrong are no card numbers; they have no kind.
+def _is_card(number: Column) -> Column:
+    return number.rlike(r"^\d(?:[ -]?\d){12,18}$") & _has_check_digit(number)
+
+
+def _parts_of_row(row: Column) -> Column:
+    """The values in a row of numbers with single spaces or hyphens between them, from left to right.
+
+    Values begin and end where a number does. Cards inside a row have no group
+    of fewer than three digits, so that tables of small numbers stay.
     """
 
-    def part(before: Column, kind: Column | str, value: Column) -> Column:
-        kind = F.lit(kind) if isinstance(kind, str) else kind
-        return F.struct(before.alias("before"), kind.alias("kind"), value.alias("value"))
+    def text(numbers: Column, begin: Column, size: Column) -> Column:
+        return F.array_join(F.slice(numbers, begin, size), "")
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.rlike(_whole(PATTERNS["identity"])), "identity")
+            .when(value.rlike(_whole(PATTERNS["phone"])), "phone")
+            .when(value.rlike(r"^\d{3,}(?:[ -]\d{3,})*$") & _is_card(value), "card")
+        )
+
+    def first_value(numbers: Column, at: Column) -> Column:
+        """The shortest value that begins with this number; a card has at most 19 digits."""
+        sizes = F.sequence(F.lit(1), F.least(F.lit(7), F.size(numbers) - at + 1))
+        found = F.transform(
+            sizes,
+            lambda size: _once(
+                F.regexp_replace(text(numbers, at, size), "^[ -]", ""),
+                lambda value: F.struct(at.alias("at"), (at + size).alias("end"), kind(value).alias("kind"), value.alias("value")),
+            ),
+        )
+        return F.filter(found, lambda v: v["kind"].isNotNull())
+
+    def chosen(numbers: Column) -> Column:
+        """Of values that overlap, the one that begins first."""
+        found = F.flatten(F.transform(F.sequence(F.lit(1), F.size(numbers)), lambda at: F.slice(first_value(numbers, at), 1, 1)))
+        none = F.array().cast("array<struct<at: int, end: int, kind: string, value: string>>")
+        return F.aggregate(
+            found,
+            none,
+            lambda kept, v: F.when(v["at"] >= F.coalesce(F.try_element_at(kept, F.lit(-1))["end"], F.lit(1)), F.concat(kept, F.array(v))).otherwise(kept),
+        )
+
+    def parts(numbers: Column, values: Column) -> Column:
+        def with_text_before(v: Column, i: Column) -> Column:
+            begin = F.when(i > 0, F.get(values, i - 1)["end"]).otherwise(F.lit(1))
+            separator = F.regexp_extract(F.get(numbers, v["at"] - 1), "^[ -]?", 0)
+            return _part(F.concat(text(numbers, begin, v["at"] - begin), separator), v["kind"], v["value"])
+
+        end = F.coalesce(F.try_element_at(values, F.lit(-1))["end"], F.lit(1))
+        rest = _part(F.lit(""), F.lit(None).cast("string"), text(numbers, end, F.size(numbers)))
+        return F.concat(F.transform(values, with_text_before), F.array(rest))
+
+    return _once(
+        F.regexp_extract_all(row, F.lit(r"[ -]?\d+"), F.lit(0)),
+        lambda numbers: _once(chosen(numbers), lambda values: parts(numbers, values)),
+    )
+
+
+def _parts(match: Column) -> Column:
+    """The values in one match: (before, kind, value); `before` is text that stays.
 
+    Long numbers whose check digit is wrong are no card numbers; what no other
+    value in them covers has no kind.
+    """
     label = F.regexp_extract(match, rf"^(?i:{_SECRET_LABEL})", 0)
     title = F.regexp_extract(match, rf"^{_TITLE}", 0)
     words = F.split(F.substring(match, F.length(title) + 1, F.length(match)), " ")
     given = F.when(F.rtrim(F.replace(title, F.lit("."), F.lit(""))).isin(*FEMALE_TITLES), "female name").otherwise("male name")
     names = F.transform(
         words,
-        lambda word, i: part(
+        lambda word, i: _part(
             F.when(i == 0, title).otherwise(F.lit(" ")), F.when(i == F.size(words) - 1, "family name").otherwise(given), word
         ),
     )
@@ -104,13 +170,13 @@ def _parts(match: Column) -> Column:
         reversed([k for k in PATTERNS if k not in ("secret", "name")]),
         F.lit("phone"),
     )
-    kind = F.when((kind != "card") | _has_check_digit(match), kind)
     after_label = F.substring(match, F.length(label) + 1, F.length(match))
     secret = F.when(~after_label.rlike(_MASKED), "secret")
     return (
-        F.when(label != "", F.array(part(label, secret, after_label)))
+        F.when(label != "", F.array(_part(label, secret, after_label)))
         .when(title != "", names)
-        .otherwise(F.array(part(F.lit(""), kind, match)))
+        .when((kind == "card") & ~_is_card(match), _parts_of_row(match))
+        .otherwise(F.array(_part(F.lit(""), kind, match)))
     )
 
 
@@ -118,11 +184,6 @@ def _pick(letters: str, number: Column) -> Column:
     return F.substring(F.lit(letters), (number % len(letters) + 1).cast("int"), F.lit(1))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use` of a value that is worked out once, however often `use` needs it, also for each element of an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _replacement(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """A made-up value of the same kind and form, fixed by the key, the value and the attempt."""
     seed = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string")), 256)

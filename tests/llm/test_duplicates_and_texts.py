@@ -120,6 +120,28 @@ def test_only_numbers_with_a_right_check_digit_are_cards(spark):
     assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def test_values_in_a_row_of_numbers(spark):
+    # Numbers made up for this test.
+    card, phones = "4539 1488 0343 6467", ["555-123-4567", "555-987-6543"]
+    rows = {
+        f"{card} 12/27": [card],
+        f"{phones[0]} {phones[1]}": phones,
+        f"no 42 {card} {phones[0]} 7": [card, phones[0]],
+        f"{card} 27.134.213.116": [card, "27.134.213.116"],
+        f"{card} 12bob@corp.example.com": [card, "12bob@corp.example.com"],
+        f"{card} {card} 123-45-6789": [card, "123-45-6789"],
+        "10 20 30 40 50 60 70 81": [],
+    }
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = [r["text"] for r in surrogates.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    for (text, values), new in zip(rows.items(), found):
+        form = re.escape(text)
+        for value in values:
+            assert value not in new
+            form = form.replace(re.escape(value), r"[\w@.-]+" if "." in value else re.sub(r"\d", r"\\d", re.escape(value)))
+        assert re.fullmatch(form, new), (text, new)
+
+
 def test_masked_secrets_stay_and_others_keep_their_script(spark):
     # Secrets made up for this test.
     texts = ["password=********", "pwd: ••••••••, ok", "secret=......", "password=пароль", "token=ΚΛΕΙΔΙ", "secret=秘密山川秘密", "pwd=$!$!%%&?"]
