@@ -25,7 +25,7 @@ _TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 
 #: What each kind of value looks like. Earlier kinds win where two could begin at one place.
 PATTERNS = {
-    "secret": rf"(?i:\b{_SECRET_LABEL})[^\s\"']{{6,200}}",
+    "secret": rf"(?i:\b{_SECRET_LABEL})[^\s\"']{{6,}}+",
     "email": r"\b[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",

@@ -142,6 +142,17 @@ def test_values_in_a_row_of_numbers(spark):
         assert re.fullmatch(form, new), (text, new)
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    # Secrets made up for this test.
+    secret = "".join(random.Random(6).choices("abcdefghijkmnpqrstuvwxyz", k=300_000))
+    df = spark.createDataFrame([(1, f"token={secret[:5000]} end"), (2, f"token={secret}")], "doc_id long, text string")
+    for row in surrogates.replace_personal_data(df, "key").collect():
+        size = 5000 if row["doc_id"] == 1 else len(secret)
+        made = re.fullmatch(r"token=([a-z]+)( end)?", row["text"])[1]
+        assert len(made) == size and not any(secret[k : k + 12] in made for k in range(0, size, 997))
+        assert sum(a == b for a, b in zip(made, secret)) < 0.1 * size
+
+
 def test_masked_secrets_stay_and_others_keep_their_script(spark):
     # Secrets made up for this test.
     texts = ["password=********", "pwd: ••••••••, ok", "secret=......", "password=пароль", "token=ΚΛΕΙΔΙ", "secret=秘密山川秘密", "pwd=$!$!%%&?"]
