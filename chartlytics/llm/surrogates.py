@@ -20,12 +20,14 @@ from chartlytics.llm.tables import free_name, stored
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Signor", "Господин", "Κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "Signora", "Госпожа", "Κυρία")
 
-_SECRET_LABEL = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?"
+#: A label can begin with further words, as in DB_PASSWORD; they are read from the first one on.
+_FIRST_WORDS = r"(?:(?<![\p{L}\p{N}_-])[\p{L}\p{N}_-]*?[_-])?"
+_SECRET_LABEL = rf"{_FIRST_WORDS}(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?"
 _TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 
 #: What each kind of value looks like. Earlier kinds win where two could begin at one place.
 PATTERNS = {
-    "secret": rf"(?i:\b{_SECRET_LABEL})[^\s\"']{{6,}}+",
+    "secret": rf"(?i:{_SECRET_LABEL})[^\s\"']{{6,}}+",
     "email": r"\b[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -37,7 +39,7 @@ PATTERNS = {
 }
 #: All kinds at once. The checks for a word's beginning and for what can follow come first: they settle most places.
 ANY_PATTERN = (
-    r"(?<![\p{L}\p{N}_])(?=[0-9+(]|\p{Lu}|(?i:pass|pwd|secret|token|api|access)|[A-Za-z0-9._%+-]++@)"
+    r"(?<![\p{L}\p{N}_])(?=[0-9+(]|\p{Lu}|[\p{L}\p{N}._%+-]++(?:@|[\"']?[ \t]{0,3}[=:]))"
     rf"(?:{'|'.join(PATTERNS.values())})"
 )
 

@@ -153,6 +153,16 @@ def test_long_secrets_are_replaced_to_their_end(spark):
         assert sum(a == b for a, b in zip(made, secret)) < 0.1 * size
 
 
+def test_secrets_whose_label_has_further_words(spark):
+    # Secrets made up for this test.
+    labels = ["access_token=", "client_secret=", "DB_PASSWORD=", "AWS_SECRET_ACCESS_KEY=", '"my-api_key": "', "--client_token=", "a: clé_token = "]
+    df = spark.createDataFrame([(i, f"set {label}k3yk3yk3y") for i, label in enumerate(labels)], "doc_id long, text string")
+    for row in surrogates.replace_personal_data(df, "key").collect():
+        label = labels[row["doc_id"]]
+        assert re.fullmatch(re.escape(f"set {label}") + "[a-z][0-9][a-z]{2}[0-9][a-z]{2}[0-9][a-z]", row["text"])
+        assert "k3yk3yk3y" not in row["text"] and row["n_replaced"] == 1
+
+
 def test_masked_secrets_stay_and_others_keep_their_script(spark):
     # Secrets made up for this test.
     texts = ["password=********", "pwd: ••••••••, ok", "secret=......", "password=пароль", "token=ΚΛΕΙΔΙ", "secret=秘密山川秘密", "pwd=$!$!%%&?"]
