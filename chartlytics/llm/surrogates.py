@@ -35,7 +35,7 @@ PATTERNS = {
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     # A whole row of numbers, up to one that begins an e-mail or IP address or a phone number with dots.
     "card": r"(?<![\d-])(?=\d(?:[ -]?\d){12})\d++(?:[ -]\d++(?!\.\d{1,3}\.\d|[A-Za-z0-9._%+-]*+@))*+",
-    "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
 }
 #: All kinds at once. The checks for a word's beginning and for what can follow come first: they settle most places.
 ANY_PATTERN = (

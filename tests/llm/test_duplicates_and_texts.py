@@ -163,6 +163,14 @@ def test_secrets_whose_label_has_further_words(spark):
         assert "k3yk3yk3y" not in row["text"] and row["n_replaced"] == 1
 
 
+def test_phone_numbers_in_parentheses(spark):
+    # Numbers made up for this test.
+    df = spark.createDataFrame([(1, "call (555-123-4567) or ((716) 555-8176)")], "doc_id long, text string")
+    row = surrogates.replace_personal_data(df, "key").first()
+    assert re.fullmatch(r"call \(\d{3}-\d{3}-\d{4}\) or \(\(\d{3}\) \d{3}-\d{4}\)", row["text"])
+    assert row["n_replaced"] == 2 and "4567" not in row["text"] and "8176" not in row["text"]
+
+
 def test_masked_secrets_stay_and_others_keep_their_script(spark):
     # Secrets made up for this test.
     texts = ["password=********", "pwd: ••••••••, ok", "secret=......", "password=пароль", "token=ΚΛΕΙΔΙ", "secret=秘密山川秘密", "pwd=$!$!%%&?"]
