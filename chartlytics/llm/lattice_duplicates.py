@@ -81,32 +81,20 @@ def unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _hashed(vectors: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
-    """One row for each cell of each usable vector; `cells` lists all of them."""
+    """Usable vectors with the list of their cells."""
 
     def hash_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
                 for at, units in unit_vectors(part.column("vector")):
-                    keys = cells(units, tables, probes, scale)
-                    flat = keys.reshape(len(at), -1)
-                    copies = np.repeat(np.arange(len(at)), flat.shape[1])
-                    rows = part.take(pa.array(at[copies]))
-                    home = np.tile(np.arange(flat.shape[1]) % (1 + probes) == 0, len(at))
-                    offsets = (np.arange(len(copies) + 1) * flat.shape[1]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            *rows.columns,
-                            pa.array(flat.reshape(-1)),
-                            pa.array(home),
-                            pa.ListArray.from_arrays(offsets, pa.array(flat[copies].reshape(-1))),
-                        ],
-                        names=[*rows.schema.names, "cell", "home", "cells"],
-                    )
+                    keys = cells(units, tables, probes, scale).reshape(len(at), tables * (1 + probes))
+                    offsets = (np.arange(len(at) + 1) * keys.shape[1]).astype(np.int32)
+                    rows = part.take(pa.array(at))
+                    lists = pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))
+                    yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "cells"])
 
     kind = dict(vectors.dtypes)["vector"]
-    return vectors.select("id", "copies", "vector").mapInArrow(
-        hash_, f"id long, copies long, vector {kind}, cell long, home boolean, cells array<long>"
-    )
+    return vectors.select("id", "copies", "vector").mapInArrow(hash_, f"id long, copies long, vector {kind}, cells array<long>")
 
 
 def _met_before(one: np.ndarray, two: np.ndarray, cell: int) -> np.ndarray:
@@ -169,7 +157,7 @@ def group_similar_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     threshold: float = 0.95,
-    tables: int = 6,
+    tables: int = 16,
     probes: int = 2,
     scale: float = 1.0,
     block_rows: int = 1_000,
@@ -179,7 +167,8 @@ def group_similar_vectors(
     Vectors are linked at a cosine of at least `threshold` in double precision.
     n_links counts a vector's direct partners, component_id is the least id
     that links reach, and kept marks the vector of that id. Every link reported
-    is right; with the given tables over 99 of 100 links are found. Null, empty
+    is right; with the given tables over 999 of 1,000 links at a cosine of
+    0.95 are found, and more of the closer ones. Null, empty
     and zero vectors, those with null or non-finite parts and those of another
     dimension link with nothing. Ids are whole numbers; rows without one link
     with nothing, have no component and are kept. Columns named like an added
@@ -192,10 +181,13 @@ def group_similar_vectors(
         "distinct-vectors",
     )
     hashed = stored(_hashed(distinct, tables, probes, scale), "vector-cells")
-    crowds = hashed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("home").alias("any_home"))
+    listed = hashed.select("id", F.posexplode("cells").alias("place", "cell"))
+    listed = listed.select("id", "cell", (F.col("place") % (1 + probes) == 0).alias("home"))
+    crowds = listed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("home").alias("any_home"))
     crowds = crowds.where("rows > 1 and any_home").select("cell", F.ceil(F.col("rows") / block_rows).cast("int").alias("parts"))
     blocks = (
-        hashed.join(crowds, "cell")
+        listed.join(crowds, "cell")
+        .join(hashed, "id")
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "with"))
