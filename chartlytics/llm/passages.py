@@ -7,7 +7,9 @@ in it with the least hash; equal windows name equal anchors. Only windows
 whose anchor stands in several documents are looked at again. Their passages
 meet, anchor by anchor, in suffix automata of the passages seen in documents
 with smaller ids: each passage streams through its automaton, whose state at
-every word tells the longest match with an earlier document.
+every word tells the longest match with an earlier document. Anchors that stand
+in very many documents would fill an automaton with all that surrounds them;
+their windows are compared one by one instead, dealt out by their words.
 """
 
 from __future__ import annotations
@@ -197,33 +199,29 @@ def _among(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _repeated(passages: DataFrame, window: int) -> DataFrame:
-    """The spans of words that an earlier document also holds, from rows sorted by anchor, share, role and id.
-
-    Rows with role 0 only teach the automaton; rows with role 1 are matched,
-    and where an anchor has one share they also teach it.
-    """
+    """The spans of words that an earlier document also holds, from rows sorted by anchor and id."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, automaton, known = None, SuffixAutomaton(), {}
         for batch in batches:
             found: list[tuple[int, int, int, int]] = []
-            columns = [batch.column(c).to_pylist() for c in ("anchor", "share", "shares", "role", "id", "print", "begin", "passage")]
-            for anchor, share, shares, role, owner, mark, begin, passage in zip(*columns):
-                if (anchor, share) != group:
-                    group, automaton, known = (anchor, share), None, {}
+            columns = [batch.column(c).to_pylist() for c in ("anchor", "id", "print", "begin", "passage")]
+            for anchor, owner, mark, begin, passage in zip(*columns):
+                if anchor != group:
+                    group, automaton, known = anchor, None, {}
                 words = passage.split()
                 key = b" ".join(words)
-                if role and key in known and known[key] < owner:
+                if key in known and known[key] < owner:
                     found.append((owner, mark, begin, len(words)))
                     continue
-                if role and known:
+                if known:
                     if automaton is None:
                         automaton = SuffixAutomaton()
                         for text, first in known.items():
                             automaton.add(text.split(b" "), first)
                     for at in automaton.matches(words, window, owner):
                         found.append((owner, mark, begin + at, window))
-                if key not in known and (shares == 1 or not role):
+                if key not in known:
                     known[key] = owner
                     if automaton is not None:
                         automaton.add(words, owner)
@@ -236,6 +234,37 @@ def _repeated(passages: DataFrame, window: int) -> DataFrame:
     return passages.mapInArrow(match, "id long, print int, begin int, words int")
 
 
+def single_windows(passages: DataFrame, window: int) -> DataFrame:
+    """(id, print, begin, window) for every window of the passages, its words joined by single spaces."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["id", "print", "begin", "window"])
+
+        rows: list[tuple[int, int, int, bytes]] = []
+        for batch in batches:
+            for owner, mark, begin, passage in zip(*(batch.column(c).to_pylist() for c in ("id", "print", "begin", "passage"))):
+                words = passage.split()
+                for at in range(len(words) - window + 1):
+                    rows.append((owner, mark, begin + at, b" ".join(words[at : at + window])))
+                    if len(rows) == 10_000:
+                        yield batch_of(rows)
+                        rows = []
+        if rows:
+            yield batch_of(rows)
+
+    return passages.select("id", "print", "begin", "passage").mapInArrow(cut, "id long, print int, begin int, window binary")
+
+
+def _repeated_windows(windows: DataFrame, window: int) -> DataFrame:
+    """The spans of single windows that an earlier document also holds."""
+    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # Stored first, so that Spark can split the join where one window stands in very many documents.
+    first = stored(first.select("window", "first"), "first-windows")
+    return windows.join(first, "window").where("id > first").select("id", "print", "begin", F.lit(window).alias("words"))
+
+
 def _copies(texts: DataFrame) -> DataFrame:
     """(id, print) of texts that a document with a smaller id has too; all their windows are repeats."""
     prints = texts.where("text is not null").select("id", "print", F.xxhash64("text").alias("long_print"))
@@ -283,7 +312,7 @@ def remove_repeated_passages(
     text_col: str = "text",
     window: int = 13,
     anchor_words: int = 5,
-    share_rows: int = 200_000,
+    share_rows: int = 20_000,
 ) -> DataFrame:
     """Cut every word out of the texts that lies in a window also held by a document with a smaller id.
 
@@ -294,8 +323,8 @@ def remove_repeated_passages(
     from others; rows that share an id don't take words from each other.
     Columns named like an added one are replaced.
 
-    Anchors in more than `share_rows` documents are matched in several shares,
-    each against all different passages of that anchor.
+    Windows whose anchor stands in more than `share_rows` documents are shared
+    out by their words, so that no task holds all passages of that anchor.
     """
     docs = docs.drop("n_words", "n_removed")
     mark, key, spans = (free_name(n, docs) for n in ("_print", "_id", "_spans"))
@@ -309,7 +338,7 @@ def remove_repeated_passages(
         anchors.groupBy("anchor")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("rows"))
         .where("least < most")
-        .select("anchor", F.ceil(F.col("rows") / share_rows).cast("int").alias("shares")),
+        .select("anchor", (F.col("rows") > share_rows).alias("crowded")),
         "shared-anchors",
     )
     by_document = (
@@ -321,21 +350,16 @@ def remove_repeated_passages(
     )
     # Both joins to the documents are alike up to their exchange, so the texts are exchanged once.
     passages = _passages(marked.join(by_document, key, "left"), key, text_col, mark, window, anchor_words)
-    split = shared.where("shares > 1")
-    single = F.lit(1)
-    if split.isEmpty():
-        rows = passages.select("*", single.alias("shares"), F.lit(0).alias("share"), single.alias("role"))
-    else:
-        passages = stored(passages, "shared-passages").join(split, "anchor", "left").withColumn("shares", F.coalesce("shares", single))
-        share = F.pmod(F.xxhash64("id"), F.col("shares")).cast("int")
-        taught = passages.where("shares > 1").groupBy("anchor", "shares", "passage").agg(F.min("id").alias("id"))
-        taught = taught.select("*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(0).alias("role"))
-        rows = passages.select("*", share.alias("share"), single.alias("role")).unionByName(taught, allowMissingColumns=True)
-    dealt = rows.repartition("anchor", "share").sortWithinPartitions("anchor", "share", "role", "id")
+    crowded = F.broadcast(shared.where("crowded").select("anchor"))
+    any_crowded = not shared.where("crowded").isEmpty()
+    rows = passages.join(crowded, "anchor", "left_anti") if any_crowded else passages
+    repeated = _repeated(rows.repartition("anchor").sortWithinPartitions("anchor", "id"), window)
+    if any_crowded:
+        windows = stored(single_windows(passages.join(crowded, "anchor", "left_semi"), window), "single-windows")
+        repeated = repeated.union(_repeated_windows(windows, window))
     whole = copies.select("id", "print", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("words"))
     found = (
-        _repeated(dealt, window)
-        .union(whole)
+        repeated.union(whole)
         .groupBy(F.col("id").alias(key))
         .agg(F.collect_list(F.struct("print", "begin", "words")).cast(_SPAN).alias(spans))
     )

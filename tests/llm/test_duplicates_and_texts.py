@@ -82,6 +82,18 @@ def test_repeated_passages(spark):
             assert kept[i]["n_removed"] == len(gone)
 
 
+def test_passages_around_a_common_header_are_dealt_out_by_window(spark):
+    rows = [(i, 1, 5, f"x{i} y{i} a  b c\nd e z{i % 10}".encode()) for i in range(200)]
+    found = passages.single_windows(spark.createDataFrame(rows, "id long, print int, begin int, passage binary"), 6).collect()
+    assert len(found) == 600 and {r["begin"] for r in found} == {5, 6, 7}
+    assert len({bytes(r["window"]) for r in found}) == 410
+    texts = [(i, f"x{i} y{i} a b c d e z{i % 10} v{i}") for i in range(200)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    for row in passages.remove_repeated_passages(df, window=6, anchor_words=5, share_rows=50).collect():
+        i = row["doc_id"]
+        assert row["text"] == (texts[i][1] if i < 10 else f"x{i} y{i} v{i}")
+
+
 def test_shards_have_equal_bytes_with_a_hot_text(spark):
     rows = [(i, "hot text" * 10 if i % 3 == 0 else None if i % 50 == 1 else "é" * (i % 90)) for i in range(3000)]
     found = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), shards=4, part_bytes=9000).collect()
