@@ -18,10 +18,12 @@ from chartlytics.llm import (
     passages,
     repetition,
     sharding,
+    small_world,
     surrogates,
     token_codec,
     token_counts,
     toxicity,
+    word_runs,
 )
 from chartlytics.sources.tables import table_path
 
@@ -121,3 +123,30 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> D
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     return repetition.quality_report(_documents(spark, root, "doc_id", "text")).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The `k` embeddings nearest to every twentieth one by inner product."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    found = small_world.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself word for word, its most repeated run, and digests of all runs and of what they leave."""
+    found = word_runs.collapse_runs(docs.select("doc_id", "text"))
+
+    def more_repeated(a: Column, b: Column) -> Column:
+        # Equal ratios keep the earlier run; runs are sorted by start, then period.
+        return F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+
+    most = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more_repeated)
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
