@@ -125,6 +125,32 @@ def track_search_requests(songs: DataFrame) -> DataFrame:
     )
 
 
+def pending_track_searches(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Search requests that no stored response answers yet, with what became of the attempts.
+
+    An answer has status 200 and a JSON object with a tracks.items array, even
+    an empty one. attempts counts the responses to exactly the request's song
+    and artist; last_status and last_requested_at are those of the newest.
+    Columns: song, artist, q_encoded, attempts, last_status, last_requested_at.
+    """
+    keys = ["song", "artist"]
+    newest = F.max_by(F.struct("status", "requested_at"), F.struct("requested_at", "response_id"))
+    tried = responses.groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"), newest.alias("_last"))
+    answered = with_response_items(responses).select(*keys)
+    return (
+        requests.select(*keys, "q_encoded")
+        .join(answered, keys, "left_anti")
+        .join(tried, keys, "left")
+        .select(
+            *keys,
+            "q_encoded",
+            F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+            F.col("_last.status").alias("last_status"),
+            F.col("_last.requested_at").alias("last_requested_at"),
+        )
+    )
+
+
 def latest_track_links(responses: DataFrame) -> DataFrame:
     """One track link per exact (song, artist) search key, from its latest usable response.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as entry_ops
 from chartlytics.operators import mart as mart_ops
-from chartlytics.operators import reports
+from chartlytics.operators import refresh, reports
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
@@ -162,6 +162,34 @@ def number_one_mart_job(spark: SparkSession, root: str, out: str | None = None)
     return result["hot_ones"]
 
 
+def run_number_one_mart_refresh(
+    spark: SparkSession, files: DataFrame, responses: DataFrame, songs: DataFrame, facts: DataFrame, out: str
+) -> dict[str, DataFrame]:
+    """Bring a stored star up to date; every id that it has given out stays.
+
+    `songs` and `facts` are the stored tables. The refreshed ones are saved as
+    <out>/artist_songs and <out>/hot_ones, so `out` must not be the folder that
+    the stored ones are read from: a run that fails leaves them as they were.
+    Refreshing the result with the same files and responses changes nothing.
+    Returns the saved tables.
+    """
+    mart_ops.weekly_number_ones_ordered(files).write.mode("overwrite").parquet(f"{out}/number_one_weeks")
+    weekly = spark.read.parquet(f"{out}/number_one_weeks")
+    enriched = mart_ops.enrich_tracks(mart_ops.first_spellings(weekly), responses)
+    refresh.refreshed_songs(songs, facts, enriched).write.mode("overwrite").parquet(f"{out}/artist_songs")
+    songs = spark.read.parquet(f"{out}/artist_songs")
+    refresh.refreshed_facts(facts, songs, weekly).write.mode("overwrite").parquet(f"{out}/hot_ones")
+    return {"artist_songs": songs, "hot_ones": spark.read.parquet(f"{out}/hot_ones")}
+
+
+def number_one_mart_refresh_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The refreshed facts of the star stored under `root`, each with its song (null names when that is missing)."""
+    tables = (read_table(spark, root, name) for name in ("chart_files", "track_responses", "artist_songs", "hot_ones"))
+    star = run_number_one_mart_refresh(spark, *tables, out or work_path(spark, "number-one-mart-refresh"))
+    songs = star["artist_songs"].withColumnRenamed("id", "songId")
+    return star["hot_ones"].join(songs, "songId", "left").select("id", "chart", "date", "songId", "artist", "song", "trackId")
+
+
 def run_page_ingest(spark: SparkSession, pages: DataFrame, archive: DataFrame, out: str) -> DataFrame:
     """Turn stored pages into documents and merge them into the archive.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlytics.operators import collaborations
 from chartlytics.operators import mart as ops
 from chartlytics.session import checkpoint_root
 from chartlytics.sources import tracks
@@ -47,6 +48,14 @@ def track_enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.enrich_tracks(track_search_requests(spark, root), _responses(spark, root))
 
 
+def pending_track_searches(spark: SparkSession, root: str) -> DataFrame:
+    return ops.pending_track_searches(track_search_requests(spark, root), _responses(spark, root))
+
+
+def artist_collaboration_groups(spark: SparkSession, root: str) -> DataFrame:
+    return collaborations.artist_collaboration_groups(parse_track_responses(spark, root))
+
+
 def song_dimension(spark: SparkSession, root: str) -> DataFrame:
     return ops.song_dimension(enrich_tracks(spark, root))
 

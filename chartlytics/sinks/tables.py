@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class FactIdConflict(RuntimeError):
-    """A fact load found ids that are already stored; nothing was written."""
+    """A fact load found ids that are already stored or come twice; nothing was written."""
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -40,17 +40,17 @@ def load_song_dimension(spark: SparkSession, rows: DataFrame, table: str) -> Dat
 
 
 def load_number_one_facts(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Append facts; if any id is already stored the whole load fails before writing.
+    """Append facts; if any id is already stored or comes twice, the whole load fails before writing.
 
     Creates the table when it is missing. Returns the stored table afterwards.
     Raises FactIdConflict on a repeated id, leaving the table as it was.
     """
     stored = read_if_exists(spark, table)
+    ids = rows.select("id") if stored is None else rows.select("id").unionByName(stored.select("id").join(rows.select("id"), "id", "left_semi"))
+    if not ids.groupBy("id").count().where("count > 1").isEmpty():
+        raise FactIdConflict(f"fact ids are repeated or already stored in {table}; nothing was written")
     if stored is None:
         rows.write.mode("errorifexists").parquet(table)
     else:
-        clash = rows.join(stored.select("id"), "id", "left_semi")
-        if not clash.isEmpty():
-            raise FactIdConflict(f"fact ids already stored in {table}; nothing was written")
         rows.select(*stored.columns).write.mode("append").parquet(table)
     return spark.read.parquet(table)
