@@ -1,6 +1,6 @@
 """Expressions over parsed JSON values held as VARIANT."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from chartlytics.functions.text import strip_whitespace
@@ -37,6 +37,15 @@ def is_json_string(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let parsed JSON objects repeat a key, whose last value counts; by default they are rejected.
+
+    Spark has this as a setting of the session only. It must be in place when a
+    query runs.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_single_object(text: Column) -> Column:
     """The text parsed as VARIANT if it is exactly one JSON object, else null.
 

@@ -6,7 +6,7 @@ is a per-file projection, everything after it a per-document explode, so the
 table streams through whole-stage code generation.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlytics.functions import (
@@ -194,6 +194,13 @@ def entries_from_archive(archive: DataFrame) -> DataFrame:
     ).where(F.col("this_week").isNotNull())
 
 
+def kept_entries() -> Column:
+    """How many entries of a document have a readable rank and a real date; documents as landed_documents gives them."""
+    dated = parse_chart_date(date_text(F.col("date_value"))).isNotNull()
+    ranked = F.filter("entries", lambda e: json_int(e["this_week"]).isNotNull())
+    return F.when(dated, F.size(ranked)).otherwise(0)
+
+
 def ingest_metrics() -> list:
     """Aggregates over landed_documents rows giving files, parsed_records, cleaned_records.
 
@@ -202,14 +209,12 @@ def ingest_metrics() -> list:
     those with a readable rank in a document with a real date. No explode is
     needed: each document contributes the sizes of its entry lists.
     """
-    dated = parse_chart_date(date_text(F.col("date_value"))).isNotNull()
-    kept = F.size(F.filter("entries", lambda e: json_int(e["this_week"]).isNotNull()))
     return [
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum(F.when(F.col("valid"), F.size("entries"))), F.lit(0))
         .cast("bigint")
         .alias("parsed_records"),
-        F.coalesce(F.sum(F.when(F.col("valid") & dated, kept)), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("valid"), kept_entries())), F.lit(0))
         .cast("bigint")
         .alias("cleaned_records"),
     ]

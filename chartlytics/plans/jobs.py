@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as entry_ops
 from chartlytics.operators import mart as mart_ops
-from chartlytics.operators import refresh, reports
+from chartlytics.operators import history, refresh, reports
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
 from chartlytics.sinks.envelopes import export_distinct_number_ones, export_number_ones
 from chartlytics.sources import pages as page_src
-from chartlytics.sources.chart_files import scan_chart_files
+from chartlytics.sources.chart_files import landed_documents, scan_chart_files
+from chartlytics.sources.landing import read_landing_folder
 from chartlytics.sources.tables import read_table
 
 DOCUMENT_SCHEMA = DOCUMENT_DDL
@@ -75,6 +76,27 @@ def chart_analytics_job(spark: SparkSession, root: str, out: str | None = None)
     return run_chart_analytics(spark, read_table(spark, root, "chart_files"), out)["entries"]
 
 
+YEAR_END_SONG = "position int, song string, artist string, points bigint, weeks bigint, best_position int"
+
+
+def run_year_end_charts(spark: SparkSession, entries: DataFrame, out: str) -> DataFrame:
+    """Save one year-end chart per chart and year, a JSON document with its songs in order of position.
+
+    A rerun replaces all of them. Returns their songs, read back from `out`.
+    """
+    song = F.struct("position", "song", "artist", "points", "weeks", "best_position")
+    charts = history.year_end_charts(entries).groupBy("chart", "year").agg(F.array_sort(F.collect_list(song)).alias("data"))
+    charts.write.mode("overwrite").options(**sinks.JSON_OPTIONS).partitionBy("chart", "year").json(out)
+    saved = spark.read.schema(f"chart string, year int, data array<struct<{YEAR_END_SONG}>>").json(out)
+    return saved.select("chart", "year", F.inline("data"))
+
+
+def year_end_charts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The year-end charts of the landed files under `root`."""
+    entries = entry_ops.entries_table(read_table(spark, root, "chart_files"))
+    return run_year_end_charts(spark, entries, out or work_path(spark, "year-end-charts"))
+
+
 EXTENDED_REPORTS = [
     "longest_running_songs",
     "multi_decade_number_ones",
@@ -190,6 +212,30 @@ def number_one_mart_refresh_job(spark: SparkSession, root: str, out: str | None
     return star["hot_ones"].join(songs, "songId", "left").select("id", "chart", "date", "songId", "artist", "song", "trackId")
 
 
+def run_landing_folder_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Take in all '.json' files of a landing folder (<folder>/<chart>/<week>/<file>), each accounted for.
+
+    The folder is read once, into <out>/landed. Writes <out>/entries, the valid
+    entries of all accepted files, <out>/quarantine, path and unchanged text of
+    every file that holds no valid document, and <out>/files, one row for every
+    file, those of zero bytes included: source_file (its path from the landing
+    folder on), chart, length, valid, n_entries and kept_entries (both null
+    when invalid). Returns the last.
+    """
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    below = F.concat(F.lit(name + "/"), F.substring_index("path", "/", -3))
+    read_landing_folder(spark, folder, with_empty=True).withColumn("path", below).write.mode("overwrite").parquet(f"{out}/landed")
+    landed = spark.read.parquet(f"{out}/landed")
+    n_entries, kept = (F.when(F.col("valid"), size) for size in (F.size("entries"), entry_ops.kept_entries()))
+    report = landed_documents(landed).select("source_file", "chart", "length", "valid", n_entries.alias("n_entries"), kept.alias("kept_entries"))
+    report.write.mode("overwrite").parquet(f"{out}/files")
+    report = spark.read.parquet(f"{out}/files")
+    sinks.write_parquet(entry_ops.filter_valid_entries(landed), f"{out}/entries")
+    refused = scan_chart_files(landed).join(report.where(~F.col("valid")).select("source_file"), "source_file", "left_semi")
+    refused.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return report
+
+
 def run_page_ingest(spark: SparkSession, pages: DataFrame, archive: DataFrame, out: str) -> DataFrame:
     """Turn stored pages into documents and merge them into the archive.
 

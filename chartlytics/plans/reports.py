@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlytics.operators import approx
+from chartlytics.operators import approx, history
 from chartlytics.operators import reports as ops
 from chartlytics.plans.entries import load_entries
 
@@ -102,3 +102,15 @@ def missing_chart_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_turnover(spark: SparkSession, root: str) -> DataFrame:
     return ops.chart_turnover(load_entries(spark, root))
+
+
+def artist_longevity(spark: SparkSession, root: str) -> DataFrame:
+    return history.artist_longevity(load_entries(spark, root))
+
+
+def printed_counter_audit(spark: SparkSession, root: str) -> DataFrame:
+    return history.printed_counter_audit(load_entries(spark, root))
+
+
+def song_survival_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return history.song_survival_by_decade(load_entries(spark, root))

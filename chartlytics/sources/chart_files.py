@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlytics.functions import date_folder, has_suffix, json_value_text
-from chartlytics.functions.json import is_json_string, parse_single_object
+from chartlytics.functions.json import is_json_string, keep_last_of_repeated_keys, parse_single_object
 
 # The entries of a document, each field kept as a JSON value; an element that
 # is not a JSON object becomes null, which marks the document invalid.
@@ -45,6 +45,7 @@ def landed_documents(files: DataFrame) -> DataFrame:
     cannot push a later filter on `valid` below it, so the parse is never
     copied into a pushed-down filter and each file is parsed exactly once.
     """
+    keep_last_of_repeated_keys(files.sparkSession)
     week = F.col("week") if "week" in files.columns else date_folder(F.col("path"))
     parsed = files.where(has_suffix(F.col("path"), ".json")).select(
         "chart",

@@ -7,12 +7,12 @@ Two layouts are understood:
 - flat, `<folder>/<yyyy-MM-dd>.json`, one document per chart week named by its date: the
   week is the file name and the chart is given.
 
-Files are read whole with the binary file source (one row per file, empty files included)
-with their path, size and modification time, which serves as the landing time. Only names ending in '.json' are listed. The result has the columns
-of a chart_files table, plus `week`, so every operator over landed files applies.
+Files are read whole with the binary file source (one row per file) with their path, size and
+modification time, which serves as the landing time. Only names ending in '.json' are listed. The
+result has the columns of a chart_files table, plus `week`, so every operator over landed files applies.
 
-Spark's file sources skip zero-byte files when they plan splits, so an empty landed file is not
-listed here; it would give no document, and only the files count of ingest_counts misses it.
+Spark's file sources skip files of zero bytes when they plan splits. A batch can ask for them with
+`with_empty`, which takes them from the list of files that Spark keeps for the folder.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def _records(files: DataFrame, layout: str, chart: str | None) -> DataFrame:
         path.alias("path"),
         F.col("modificationTime").alias("landed_at"),
         F.col("length"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.col("content").cast("string").alias("content"),  # keeps all bytes, also those that are no UTF-8
         week.alias("week"),
     )
 
@@ -60,15 +60,28 @@ def _source_path(folder: str, layout: str) -> str:
     return f"{folder.rstrip('/')}/*/*" if layout == NESTED else folder
 
 
+def _empty_files(files: DataFrame, layout: str) -> DataFrame:
+    """Files of zero bytes: those that are listed but not read. Their landing time is unknown (null)."""
+    listed = files.sparkSession.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    plain = listed.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    below = F.substring_index("path", "/", -3 if layout == NESTED else -1)
+    missing = plain.join(files.select(below.alias("_below")), below == F.col("_below"), "left_anti")
+    return missing.select(
+        "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"), F.lit("").cast("binary").alias("content")
+    )
+
+
 def read_landing_folder(
-    spark: SparkSession, folder: str, layout: str = NESTED, chart: str | None = None
+    spark: SparkSession, folder: str, layout: str = NESTED, chart: str | None = None, with_empty: bool = False
 ) -> DataFrame:
-    """Every '.json' file under `folder` as a landed-file record (batch)."""
+    """Every '.json' file under `folder` as a landed-file record (batch); files of zero bytes only `with_empty`."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.json")
         .load(_source_path(folder, layout))
     )
+    if with_empty:
+        files = files.unionByName(_empty_files(files, layout))
     return _records(files, layout, chart)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlytics.functions.json import parse_single_object
+from chartlytics.functions.json import keep_last_of_repeated_keys, parse_single_object
 
 _FIRST = "$.tracks.items[0]"
 
@@ -13,6 +13,7 @@ def with_response_items(responses: DataFrame) -> DataFrame:
 
     Adds `_body` (VARIANT) and `n_items` (length of tracks.items).
     """
+    keep_last_of_repeated_keys(responses.sparkSession)
     items = F.try_variant_get(F.col("_body"), "$.tracks.items", "array<variant>")
     return (
         responses.where(F.col("status") == 200)

@@ -8,7 +8,9 @@ from collections import Counter
 from fixtures import Landing, dirty_landing, document, entry
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as ops
+from chartlytics.plans.jobs import run_landing_folder_ingest
 from chartlytics.schemas import CHART_ARCHIVE
+from chartlytics.sources.chart_files import parse_chart_documents
 from chartlytics.sources.landing import read_landing_folder, stream_landing_folder
 from chartlytics.streaming import ingest
 
@@ -69,3 +71,28 @@ def test_stream_from_folder_matches_batch(spark, scratch):
     batch = {r.date: [e.song for e in r.data]
              for r in archive_ops.upsert_charts(empty, read_landing_folder(spark, folder)).collect()}
     assert current == batch == {"2020-01-04": ["Fixed"], "2020-01-11": ["B"]}
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, scratch):
+    # Files made up for this test, with names and contents that are hard to pass on unchanged.
+    lz = dirty_landing()
+    lz.land("folk+ee é", "2020-01-04", document("2020-01-04", [entry("Snow", "Ann", 1), entry("Zed", "Zoe", "-")]))
+    lz.land("folk+ee é", "2020-01-04", "")
+    lz.land("folk+ee é", "2020-01-04", '{"date": "x", "date": "2020-01-04", "data": []}')  # of a repeated key the last value counts
+    materialize(lz, scratch)
+    broken = "landing/folk+ee é/2020-01-04/broken.json"
+    with open(os.path.join(scratch, broken), "wb") as file:
+        file.write(b'{"date": "\xff')
+    report = run_landing_folder_ingest(spark, f"{scratch}/landing", f"{scratch}/out").collect()
+    rows = lz.frame(spark)
+    parsed = {r["source_file"]: r["n_entries"] for r in parse_chart_documents(rows).collect()}
+    kept = Counter(r["source_file"] for r in ops.filter_valid_entries(rows).collect())
+    want = {(r["path"], r["chart"], len((r["content"] or "").encode())) for r in lz.dicts() if r["path"].endswith(".json")}
+    assert {tuple(r)[:3] for r in report} == want | {(broken, "folk+ee é", 11)} and len(report) == len(want) + 1
+    for r in report:
+        name = r["source_file"]
+        assert tuple(r)[3:] == ((True, parsed[name], kept[name]) if name in parsed else (False, None, None))
+    assert Counter(r["source_file"] for r in spark.read.parquet(f"{scratch}/out/entries").collect()) == kept
+    refused = spark.read.parquet(f"{scratch}/out/quarantine").selectExpr("source_file", "cast(content as binary) as content")
+    texts = {r["path"]: (r["content"] or "").encode() for r in lz.dicts()} | {broken: b'{"date": "\xff'}
+    assert {r["source_file"]: bytes(r["content"]) for r in refused.collect()} == {n: texts[n] for n, *_ in map(tuple, report) if n not in parsed}
