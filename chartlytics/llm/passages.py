@@ -4,12 +4,11 @@ Building one automaton over a large corpus, or sending every document past
 every part of it, does not scale. So the corpus is first cut down and dealt
 out by content. Each window of words names an anchor, the run of a few words
 in it with the least hash; equal windows name equal anchors. Only windows
-whose anchor stands in several documents are looked at again. Their passages
-meet, anchor by anchor, in suffix automata of the passages seen in documents
-with smaller ids: each passage streams through its automaton, whose state at
-every word tells the longest match with an earlier document. Anchors that stand
-in very many documents would fill an automaton with all that surrounds them;
-their windows are compared one by one instead, dealt out by their words.
+whose anchor stands in several documents are looked at again. An anchor that
+stands in very many documents is shared out in parts by the words of each
+window. The distinct passages of each part meet in a suffix automaton, ordered
+by the first document that holds them: each passage streams through it, and its
+state at every word tells the longest match with an earlier document.
 """
 
 from __future__ import annotations
@@ -24,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlytics.llm.tables import free_name, stored
-from chartlytics.llm.words import Words, slices
+from chartlytics.llm.words import Words, mix, slices
 
 _NO_RUN = np.uint64(2**64 - 1)
+#: Windows in one passage at most, so that no automaton grows with the length of a text.
+_MOST_WINDOWS = 64
 _SPAN = "array<struct<print: int, begin: int, words: int>>"
 
 
@@ -139,130 +140,99 @@ def _anchors(docs: DataFrame, window: int, anchor_words: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, id long")
 
 
-def _passages(docs: DataFrame, id_col: str, text_col: str, print_col: str, window: int, anchor_words: int) -> DataFrame:
-    """The stretches of words whose windows have one anchor, for the anchors listed in `shared`.
+def _passages(docs: DataFrame, columns: list[str], window: int, anchor_words: int) -> DataFrame:
+    """Stretches of words whose windows have one anchor and part, for the anchors that a document shares.
 
-    `begin` counts words; `print` tells texts with one id apart. Texts whose
-    print is in `copied` are left out.
+    `columns` names the document's id, text, print, shared anchors with their
+    parts, and the prints of its texts that are left out as copies. `begin`
+    counts words; `print` tells texts with one id apart.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(c) for c in (id_col, text_col, print_col, "shared", "copied")]
-            named = pa.RecordBatch.from_arrays(columns, names=["id", "text", "print", "shared", "copied"])
+            named = pa.RecordBatch.from_arrays([batch.column(c) for c in columns], names=["id", "text", "print", "shared", "copied"])
             copied = zip(named.column("print").to_pylist(), named.column("copied").to_pylist())
             wanted = [mark not in (prints or ()) for mark, prints in copied]
             for part in slices(named.filter(pc.and_(pa.array(wanted, pa.bool_()), pc.is_valid(named.column("shared"))))):
-                words = Words(part.column("text"))
-                begin, anchors = window_anchors(words, window, anchor_words)
-                text = words.text_of_word()[begin]
-                new = _changes(text, anchors, begin - np.arange(len(begin)))
-                last = np.append(new[1:], len(begin)) - 1
-                shared = part.column("shared")
-                keys = np.asarray(shared.flatten(), np.int64).view(np.uint64)
-                owner = np.repeat(np.arange(len(part)), np.asarray(shared.value_lengths().fill_null(0)))
-                wanted = np.empty(len(keys), dtype=[("text", np.int64), ("anchor", np.uint64)])
-                wanted["text"], wanted["anchor"] = owner, keys
-                have = np.empty(len(new), dtype=wanted.dtype)
-                have["text"], have["anchor"] = text[new], anchors[new]
-                chosen = np.flatnonzero(_among(have, wanted))
-                new, last = new[chosen], last[chosen]
-                data = words.data.tobytes()
-                from_, to = words.begin[begin[new]], words.end[begin[last] + window - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(anchors[new].view(np.int64)),
-                        part.column("id").take(pa.array(text[new])),
-                        part.column("print").take(pa.array(text[new])),
-                        pa.array((begin[new] - words.first[text[new]]).astype(np.int32)),
-                        pa.array([data[a:b] for a, b in zip(from_.tolist(), to.tolist())], pa.binary()),
-                    ],
-                    names=["anchor", "id", "print", "begin", "passage"],
-                )
-
-    return docs.mapInArrow(cut, "anchor long, id long, print int, begin int, passage binary")
-
-
-def _among(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which (text, anchor) rows are wanted."""
-    both = np.concatenate((wanted, rows))
-    order = np.lexsort((np.arange(len(both)), both["anchor"], both["text"]))
-    ordered = both[order]
-    group = np.zeros(len(both), np.int64)
-    if len(both):
-        group[1:] = np.cumsum((ordered["anchor"][1:] != ordered["anchor"][:-1]) | (ordered["text"][1:] != ordered["text"][:-1]))
-    hit = np.zeros(group[-1] + 1 if len(both) else 0, dtype=bool)
-    hit[group[order < len(wanted)]] = True
-    found = np.zeros(len(both), dtype=bool)
-    found[order] = hit[group]
-    return found[len(wanted) :]
+                yield _cut_passages(part, window, anchor_words)
+
+    kinds = "anchor long, part int, id long, print int, begin int, words int, passage binary"
+    return docs.select(*columns).mapInArrow(cut, kinds)
+
+
+def _cut_passages(docs: pa.RecordBatch, window: int, anchor_words: int) -> pa.RecordBatch:
+    words = Words(docs.column("text"))
+    begin, anchors = window_anchors(words, window, anchor_words)
+    text = words.text_of_word()[begin]
+    shared = docs.column("shared")
+    owner = np.repeat(np.arange(len(docs)), np.asarray(shared.value_lengths().fill_null(0)))
+    known, parts = (np.asarray(shared.flatten().field(c), np.int64) for c in ("anchor", "parts"))
+    # The windows of shared anchors, each with the part that its words belong to.
+    keys, have = known.view(np.uint64) ^ mix(owner.astype(np.uint64)), anchors ^ mix(text.astype(np.uint64))
+    order = np.argsort(keys)
+    keys, parts = np.append(keys[order], _NO_RUN), np.append(parts[order], 1)
+    at = np.searchsorted(keys[:-1], have)
+    chosen = np.flatnonzero(keys[at] == have)
+    begin, anchors, text, parts = begin[chosen], anchors[chosen], text[chosen], parts[at[chosen]]
+    runs, found = words.runs(words.hashes(), window)
+    part = (found[np.searchsorted(runs, begin)] % parts.astype(np.uint64)).astype(np.int32)
+    new = _changes(text, anchors, part, begin - np.arange(len(begin)))
+    place = np.arange(len(begin)) - np.repeat(new, np.diff(np.append(new, len(begin))))
+    new = np.flatnonzero(place % _MOST_WINDOWS == 0)
+    last = np.append(new[1:], len(begin)) - 1
+    data = words.data.tobytes()
+    passages = [b" ".join(data[a:b].split()) for a, b in zip(words.begin[begin[new]].tolist(), words.end[begin[last] + window - 1].tolist())]
+    columns = [
+        pa.array(anchors[new].view(np.int64)),
+        pa.array(part[new]),
+        docs.column("id").take(pa.array(text[new])),
+        docs.column("print").take(pa.array(text[new])),
+        pa.array((begin[new] - words.first[text[new]]).astype(np.int32)),
+        pa.array((last - new + window).astype(np.int32)),
+        pa.array(passages, pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["anchor", "part", "id", "print", "begin", "words", "passage"])
 
 
 def _repeated(passages: DataFrame, window: int) -> DataFrame:
-    """The spans of words that an earlier document also holds, from rows sorted by anchor and id."""
+    """Where the windows of each passage begin that an earlier document holds, from distinct passages sorted by part and first id."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, automaton, known = None, SuffixAutomaton(), {}
+        group, before, automaton = None, None, None
         for batch in batches:
-            found: list[tuple[int, int, int, int]] = []
-            columns = [batch.column(c).to_pylist() for c in ("anchor", "id", "print", "begin", "passage")]
-            for anchor, owner, mark, begin, passage in zip(*columns):
-                if anchor != group:
-                    group, automaton, known = anchor, None, {}
-                words = passage.split()
-                key = b" ".join(words)
-                if key in known and known[key] < owner:
-                    found.append((owner, mark, begin, len(words)))
+            found = []
+            for anchor, part, mark, first, passage in zip(*(batch.column(c).to_pylist() for c in ("anchor", "part", "mark", "first", "passage"))):
+                words = passage.split(b" ")
+                if (anchor, part) != group:  # most parts hold one passage and need no automaton
+                    group, before, automaton = (anchor, part), (words, first), None
                     continue
-                if known:
-                    if automaton is None:
-                        automaton = SuffixAutomaton()
-                        for text, first in known.items():
-                            automaton.add(text.split(b" "), first)
-                    for at in automaton.matches(words, window, owner):
-                        found.append((owner, mark, begin + at, window))
-                if key not in known:
-                    known[key] = owner
-                    if automaton is not None:
-                        automaton.add(words, owner)
-            columns = zip(*found) if found else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
-                names=["id", "print", "begin", "words"],
-            )
-
-    return passages.mapInArrow(match, "id long, print int, begin int, words int")
-
-
-def single_windows(passages: DataFrame, window: int) -> DataFrame:
-    """(id, print, begin, window) for every window of the passages, its words joined by single spaces."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["id", "print", "begin", "window"])
-
-        rows: list[tuple[int, int, int, bytes]] = []
-        for batch in batches:
-            for owner, mark, begin, passage in zip(*(batch.column(c).to_pylist() for c in ("id", "print", "begin", "passage"))):
-                words = passage.split()
-                for at in range(len(words) - window + 1):
-                    rows.append((owner, mark, begin + at, b" ".join(words[at : at + window])))
-                    if len(rows) == 10_000:
-                        yield batch_of(rows)
-                        rows = []
-        if rows:
-            yield batch_of(rows)
-
-    return passages.select("id", "print", "begin", "passage").mapInArrow(cut, "id long, print int, begin int, window binary")
-
-
-def _repeated_windows(windows: DataFrame, window: int) -> DataFrame:
-    """The spans of single windows that an earlier document also holds."""
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    # Stored first, so that Spark can split the join where one window stands in very many documents.
-    first = stored(first.select("window", "first"), "first-windows")
-    return windows.join(first, "window").where("id > first").select("id", "print", "begin", F.lit(window).alias("words"))
+                if automaton is None:
+                    automaton = SuffixAutomaton()
+                    automaton.add(*before)
+                begins = automaton.matches(words, window, first)
+                if begins:
+                    found.append((anchor, mark, begins))
+                automaton.add(words, first)
+            columns = zip(*found) if found else ([], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "mark", "begins"])
+
+    return passages.mapInArrow(match, "anchor long, mark long, begins array<int>")
+
+
+def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
+    """(id, print, begin, words) of all words in windows that an earlier document also holds."""
+    marked = passages.withColumn("mark", F.xxhash64("passage"))
+    distinct = marked.groupBy("anchor", "part", "mark").agg(F.min("id").alias("first"), F.first("passage").alias("passage"))
+    distinct = stored(distinct, "distinct-passages")
+    parted = distinct.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "first")
+    known = distinct.select("anchor", "mark", "first").join(_repeated(parted, window), ["anchor", "mark"], "left")
+    whole = F.struct("begin", "words")
+    some = F.transform("begins", lambda at: F.struct((F.col("begin") + at).alias("begin"), F.lit(window).alias("words")))
+    # A later holder of a passage loses all of it, the first one what still earlier documents hold.
+    spans = F.when(F.col("id") > F.col("first"), F.array(whole)).otherwise(some)
+    rows = marked.select("anchor", "mark", "id", "print", "begin", "words")
+    return rows.join(known, ["anchor", "mark"]).select("id", "print", F.inline(spans))
 
 
 def _copies(texts: DataFrame) -> DataFrame:
@@ -312,7 +282,7 @@ def remove_repeated_passages(
     text_col: str = "text",
     window: int = 13,
     anchor_words: int = 5,
-    share_rows: int = 20_000,
+    part_rows: int = 2_000,
 ) -> DataFrame:
     """Cut every word out of the texts that lies in a window also held by a document with a smaller id.
 
@@ -321,45 +291,40 @@ def remove_repeated_passages(
     n_words and n_removed (words before the cut, and cut). Null texts stay null
     and have no words; rows without an id neither lose words nor take them
     from others; rows that share an id don't take words from each other.
-    Columns named like an added one are replaced.
+    Columns named like an added one are replaced. Texts of any length are cut
+    whole.
 
-    Windows whose anchor stands in more than `share_rows` documents are shared
-    out by their words, so that no task holds all passages of that anchor.
+    An anchor's passages are dealt out in parts by the words of each window, one
+    for every `part_rows` documents that hold it, so that no automaton grows
+    with the corpus.
     """
     docs = docs.drop("n_words", "n_removed")
-    mark, key, spans = (free_name(n, docs) for n in ("_print", "_id", "_spans"))
+    mark, key, spans, shared, copied = (free_name(n, docs) for n in ("_print", "_id", "_spans", "_shared", "_copied"))
     marked = docs.withColumn(key, F.col(id_col).cast("long")).withColumn(mark, F.hash(F.col(text_col)))
     texts = marked.where(F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.col(mark).alias("print"), F.col(text_col).alias("text")
     )
-    copies = _copies(texts)
+    copies = stored(_copies(texts), "copied-texts")
     anchors = _anchors(texts.select("id", "text"), window, anchor_words)
-    shared = stored(
+    several = (
         anchors.groupBy("anchor")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("rows"))
         .where("least < most")
-        .select("anchor", (F.col("rows") > share_rows).alias("crowded")),
-        "shared-anchors",
+        .select("anchor", F.expr(f"int(1 + rows div {part_rows})").alias("parts"))
     )
     by_document = (
-        anchors.join(shared.select("anchor"), "anchor")
+        anchors.join(stored(several, "shared-anchors"), "anchor")
         .groupBy("id")
-        .agg(F.collect_set("anchor").alias("shared"))
-        .join(copies.groupBy("id").agg(F.collect_set("print").alias("copied")), "id", "left")
+        .agg(F.collect_set(F.struct("anchor", "parts")).alias(shared))
+        .join(copies.groupBy("id").agg(F.collect_set("print").alias(copied)), "id", "left")
         .withColumnRenamed("id", key)
     )
-    # Both joins to the documents are alike up to their exchange, so the texts are exchanged once.
-    passages = _passages(marked.join(by_document, key, "left"), key, text_col, mark, window, anchor_words)
-    crowded = F.broadcast(shared.where("crowded").select("anchor"))
-    any_crowded = not shared.where("crowded").isEmpty()
-    rows = passages.join(crowded, "anchor", "left_anti") if any_crowded else passages
-    repeated = _repeated(rows.repartition("anchor").sortWithinPartitions("anchor", "id"), window)
-    if any_crowded:
-        windows = stored(single_windows(passages.join(crowded, "anchor", "left_semi"), window), "single-windows")
-        repeated = repeated.union(_repeated_windows(windows, window))
+    columns = [key, text_col, mark, shared, copied]
+    passages = stored(_passages(marked.select(*columns[:3]).join(by_document, key), columns, window, anchor_words), "shared-passages")
     whole = copies.select("id", "print", F.lit(0).alias("begin"), F.lit(2**31 - 1).alias("words"))
     found = (
-        repeated.union(whole)
+        _repeated_spans(passages, window)
+        .union(whole)
         .groupBy(F.col("id").alias(key))
         .agg(F.collect_list(F.struct("print", "begin", "words")).cast(_SPAN).alias(spans))
     )

@@ -71,8 +71,8 @@ def test_repeated_passages(spark):
         for at in range(len(words) - 6):
             owner.setdefault(tuple(words[at : at + 7]), i)
     df = spark.createDataFrame(rows + [(None, "a b " * 9)], "doc_id long, text string")
-    for share_rows in (10_000, 20):
-        found = passages.remove_repeated_passages(df, window=7, anchor_words=3, share_rows=share_rows).collect()
+    for part_rows in (10_000, 7):
+        found = passages.remove_repeated_passages(df, window=7, anchor_words=3, part_rows=part_rows).collect()
         kept = {r["doc_id"]: r for r in found}
         assert kept[None]["n_removed"] == 0
         for i, text in rows:
@@ -83,15 +83,19 @@ def test_repeated_passages(spark):
 
 
 def test_passages_around_a_common_header_are_dealt_out_by_window(spark):
-    rows = [(i, 1, 5, f"x{i} y{i} a  b c\nd e z{i % 10}".encode()) for i in range(200)]
-    found = passages.single_windows(spark.createDataFrame(rows, "id long, print int, begin int, passage binary"), 6).collect()
-    assert len(found) == 600 and {r["begin"] for r in found} == {5, 6, 7}
-    assert len({bytes(r["window"]) for r in found}) == 410
-    texts = [(i, f"x{i} y{i} a b c d e z{i % 10} v{i}") for i in range(200)]
-    df = spark.createDataFrame(texts, "doc_id long, text string")
-    for row in passages.remove_repeated_passages(df, window=6, anchor_words=5, share_rows=50).collect():
+    texts = [(i, f"x{i} y{i} a b c d e z{i % 10} v{i}", 1, "x", "y") for i in range(200)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, shared int, copied string, n_words string")
+    for row in passages.remove_repeated_passages(df, window=6, anchor_words=5, part_rows=9).collect():
         i = row["doc_id"]
-        assert row["text"] == (texts[i][1] if i < 10 else f"x{i} y{i} v{i}")
+        assert row["text"] == (texts[i][1] if i < 10 else f"x{i} y{i} v{i}") and (row["shared"], row["copied"]) == (1, "x")
+
+
+def test_very_long_passages_and_no_texts(spark):
+    rows = [(3, "a " * 200_000), (4, "b " + "a " * 300), (5, " ".join(map(str, range(900)))), (6, " ".join(map(str, range(100, 1000))))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in passages.remove_repeated_passages(df).collect()}
+    assert found == {3: (200_000, 0), 4: (301, 300), 5: (900, 0), 6: (900, 800)}
+    assert passages.remove_repeated_passages(df.limit(0)).collect() == []
 
 
 def test_shards_have_equal_bytes_with_a_hot_text(spark):
