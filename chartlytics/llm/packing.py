@@ -12,7 +12,9 @@ length, without passing through the driver.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,24 +31,52 @@ from chartlytics.llm.words import slices
 _PLACES = "length int, from_number long, to_number long, per_sequence int, first_sequence long, first_offset int"
 
 
+#: Closing punctuation and symbols after a letter (a to z, or one from \u00e0 to \u00ff), where white space follows.
+_closing = re.compile(rb"([.,;:!?#$%&*])(?:(?<=[a-z].)|(?<=\xc3[\xa0-\xb6\xb8-\xbf].))([.,;:!?#$%&*]*)(?=[ \n]|\Z)").sub
+
+
 class _WordIds(dict):
     """Token ids of white-space separated words as little-endian 32-bit numbers, kept while there is room."""
 
     def __init__(self, tokenizer: Tokenizer, room: int = 600_000):
         self._tokenizer = tokenizer
         self._room = room
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        # Only a tokenizer that ignores case and cuts words at punctuation lets words be told apart by less than their bytes.
+        plain, other = self._alone(["word . end", "WORD. End"])
+        self._cut_words = plain == other
+        suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _alone(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words. Those of letters only are encoded a hundred at a time, if their last tokens tell where each ends."""
+        plain = [word for word in words if word.isalpha()] if self._last.any() else []
+        found = {}
+        for k, ids in enumerate(self._alone([" ".join(plain[k : k + 100]) for k in range(0, len(plain), 100)])):
+            ends = ((np.flatnonzero(self._last[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
+            some = plain[100 * k : 100 * (k + 1)]
+            if len(ends) == len(some):
+                found.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        rest = [word for word in words if word not in found]
+        return found | dict(zip(rest, self._alone(rest)))
+
+    def _split(self, text: str) -> list[str]:
+        if self._cut_words:  # fewer distinct words are left without capitals and closing punctuation
+            text = _closing(rb" \1\2", text.encode().lower()).decode()
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of whole texts. Spaces and line ends separate words that the tokenizer treats apart."""
         if len(self) > self._room:
             self.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = [word for word in set().union(*split) if word not in self]
-        self.update(zip(missing, self._encode(missing)))
+        split = [self._split(text) for text in texts]
+        self.update(self._encode([word for word in set().union(*split) if word not in self]))
         return (b"".join(map(self.__getitem__, words)) for words in split)
 
 

@@ -102,3 +102,25 @@ def test_repetition_finds_the_longest_repeat():
                 if n >= 3:
                     best[i] = max(best.get(i, 0), n)
         assert dict(zip(begin.tolist(), length.tolist())) == best
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(8)
+    signs = ["a", "B", "é", "É", "Σ", "İ", "÷", "ß", "7", "'s", "'", ".", ",", "#", "…", " ", " ", "\n", "\t", "́", "x", "the", "<|endoftext|>", "</w>"]
+    texts = ["", " "] + ["".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(3000)]
+    found = list(packing._WordIds(tokenizer).encode(texts))
+    assert found == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_windows_are_filled_as_well_as_any_choice_fills_them():
+    draw = random.Random(9)
+    for _ in range(300):
+        counts = {draw.randint(1, 30): draw.randint(1, 4) for _ in range(draw.randint(0, 5))}
+        room = draw.randint(0, 60)
+        sums = {0}
+        for length, n in counts.items():
+            sums = {s + k * length for s in sums for k in range(n + 1) if s + k * length <= room}
+        window = packing.fullest_window(room, counts)
+        assert all(0 < each <= counts[length] for length, each in window.items())
+        assert sum(length * each for length, each in window.items()) == max(sums)
