@@ -60,9 +60,9 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "replace this key in production") -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Every document with personal data and secrets replaced, and how many values were."""
-    return surrogates.replace_personal_data(_documents(spark, root, "doc_id", "text"), key)
+    return surrogates.replace_personal_data(_documents(spark, root, "doc_id", "text"), key or surrogates.session_key(spark))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

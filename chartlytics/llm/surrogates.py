@@ -8,10 +8,11 @@ texts, are drawn again until none does.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlytics.llm.tables import free_name, stored
@@ -20,10 +21,13 @@ from chartlytics.llm.tables import free_name, stored
 MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Signor", "Господин", "Κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Doña", "Signora", "Госпожа", "Κυρία")
 
+#: Titles that tell no gender; the given names after them are replaced like those after a male title.
+OTHER_TITLES = ("Dr", "Doctor", "Prof", "Professor", "Rev", "Judge", "Доктор", "Δρ")
+
 #: A label can begin with further words, as in DB_PASSWORD; they are read from the first one on.
 _FIRST_WORDS = r"(?:(?<![\p{L}\p{N}_-])[\p{L}\p{N}_-]*?[_-])?"
-_SECRET_LABEL = rf"{_FIRST_WORDS}(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?"
-_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
+_SECRET_LABEL = rf"{_FIRST_WORDS}(?:password|passwd|pwd|secret|token|api[ _-]?key|access[_-]?key|authorization)[\"']?[ \t]{{0,3}}[=:][ \t]{{0,3}}[\"']?(?:(?:bearer|basic|token)[ \t]{{1,3}})?"
+_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? "
 
 #: What each kind of value looks like. Earlier kinds win where two could begin at one place.
 PATTERNS = {
@@ -31,15 +35,17 @@ PATTERNS = {
     "email": r"\b[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "address6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "identity": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     # A whole row of numbers, up to one that begins an e-mail or IP address or a phone number with dots.
     "card": r"(?<![\d-])(?=\d(?:[ -]?\d){12})\d++(?:[ -]\d++(?!\.\d{1,3}\.\d|[A-Za-z0-9._%+-]*+@))*+",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)0\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
 }
 #: All kinds at once. The checks for a word's beginning and for what can follow come first: they settle most places.
+#: Names of mailboxes and labels have at most 80 characters, so that long runs of dots or hyphens take no longer than others.
 ANY_PATTERN = (
-    r"(?<![\p{L}\p{N}_])(?=[0-9+(]|\p{Lu}|[\p{L}\p{N}._%+-]++(?:@|[\"']?[ \t]{0,3}[=:]))"
+    r"(?<![\p{L}\p{N}_])(?=[0-9+(]|\p{Lu}|[\p{L}\p{N}._%+-]{1,80}+(?:@|[\"']?[ \t]{0,3}[=:]| (?i:key)[\"']?[ \t]{0,3}[=:]))"
     rf"(?:{'|'.join(PATTERNS.values())})"
 )
 
@@ -199,7 +205,7 @@ def _drawn(kind: Column, value: Column, attempt: Column, seed: Column) -> Column
     letters_and_digits = F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
     facts = F.struct(
         F.split(value, "").alias("characters"),
-        value.rlike("^[0-9a-fA-F]+$").alias("hexadecimal"),
+        value.rlike("^[0-9a-fA-F:]+$").alias("hexadecimal"),
         (F.length(value) - F.locate(".", F.reverse(value))).alias("last_dot"),
         ((kind == "secret") & (2 * letters_and_digits < F.length(value))).alias("symbolic"),
         ((kind == "phone") & value.startswith("+")).alias("international"),
@@ -291,18 +297,34 @@ def assign_replacements(values: DataFrame, key: str, most_attempts: int = 50) ->
     raise RuntimeError(f"values still share replacements after {most_attempts} attempts")
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key that the session sets as spark.chartlytics.surrogateKey; without one, a new random key.
+
+    With a key of its own each run gives other replacements, which nobody can
+    test guesses against. Set one to get the same replacements again.
+    """
+    return spark.conf.get("spark.chartlytics.surrogateKey", None) or secrets.token_hex(32)
+
+
+def _with_names_replaced(text: Column, names: Column) -> Column:
+    """The text with every word that is one of the names replaced; `names` maps them."""
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}-]+|[^\p{L}\p{M}-]+"), F.lit(0))
+    return F.when(names.isNull(), text).otherwise(F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(names, word), word)), ""))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """Replace personal data and secrets in the texts and add how many values were replaced.
 
     Kinds: e-mail and IP addresses, phone, card, account and identity numbers,
-    secrets after a label such as `password=`, and names after a title. Card
+    secrets after a label such as `password=`, and names after a title, each also
+    where it stands alone elsewhere in the same text. Card
     numbers have a right check digit, before and after; other long numbers stay
-    as they are, and so do secrets that are masked already. Digits stay digits and letters letters of the same case; names keep their script,
-    and given names the gender of the title. Null texts stay null. Equal texts
+    as they are, and so do secrets that are masked already. Digits stay digits
+    and letters letters of the same case; names keep their script, and given names the gender of the title. Null texts stay null. Equal texts
     are worked on once. A column named like `count_col` is replaced.
     """
     docs = docs.drop(count_col)
-    one, two, matched, made = (free_name(n, docs) for n in ("_text_a", "_text_b", "_matches", "_made"))
+    one, two, matched, made, named = (free_name(n, docs) for n in ("_text_a", "_text_b", "_matches", "_made", "_names"))
     text = F.col(text_col)
     has_any = F.coalesce(text.rlike(ANY_PATTERN), F.lit(False))
     keyed = stored(
@@ -332,7 +354,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
         .groupBy(one, two)
         .agg(F.array_sort(F.collect_list(F.struct("at", F.array_join("parts.new", "").alias("new"), "n"))).alias(made))
     )
-    between = F.split(text, ANY_PATTERN, -1)
+    names = (
+        matches.where("kind like '%name' and length(value) > 1")
+        .join(replacements, ["kind", "value"])
+        .groupBy(one, two, "value")
+        .agg(F.min("replacement").alias("new"))
+        .groupBy(one, two)
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias(named))
+    )
+    by_text = by_text.join(names, [one, two], "left")
+    between = F.transform(F.split(text, ANY_PATTERN, -1), lambda part: _with_names_replaced(part, F.col(named)))
     whole = F.array_join(F.zip_with(between, F.col(f"{made}.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     count = F.aggregate(f"{made}.n", F.lit(0).cast("bigint"), lambda a, b: a + b)
     replaced = keyed.drop(matched).join(by_text, [one, two]).withColumn(count_col, count).withColumn(text_col, whole)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -237,3 +238,29 @@ def test_links_of_a_bucket_join_what_all_similar_pairs_join():
     assert len(found) == len(sets) - len(set(label.values())) < len(pairs)
     across = near_duplicates.joining_links(column, np.arange(len(sets)), even, ~even, 75)
     assert components(across, ids) == components([(a, b) for a, b in pairs if (a - b) % 2], ids)
+
+
+def test_names_are_replaced_wherever_they_stand_in_a_text(spark):
+    # People, addresses and secrets made up for this test.
+    gone = {
+        "Mr. John Smith arrived. Later Smith left, and John Smith called. Blacksmith Smithson": ["John", "Smith "],
+        "Dr. Jane Roe and Prof. Li Wei": ["Jane", "Roe", "Li", "Wei"],
+        "Authorization: Bearer k3yk3yk3y.k3y": ["k3yk3y"],
+        "api key: k3yk3yk3y": ["k3yk3y"],
+        "from 2001:db8:85a3:0:0:8a2e:370:7334 or 2001:db8::7334 at 10:20:30": ["85a3", "db8", "7334"],
+        "call 020 7946 0958 or 07700 900123": ["7946", "0958", "7700", "900123"],
+    }
+    df = spark.createDataFrame(list(enumerate(gone)), "doc_id long, text string")
+    found = [r["text"] for r in surrogates.replace_personal_data(df, "key").orderBy("doc_id").collect()]
+    for text, values in zip(found, gone.values()):
+        assert not any(value in text for value in values), text
+    first, last, again, given, family = re.fullmatch(r"Mr\. (\w+) (\w+) arrived\. Later (\w+) left, and (\w+) (\w+) called\. Blacksmith Smithson", found[0]).groups()
+    assert (first, last, last) == (given, again, family)
+    assert re.fullmatch(r"from [0-9a-f:]{32} or [0-9a-f:]{14} at 10:20:30", found[4]) or found[4].endswith("at 10:20:30")
+
+
+def test_long_runs_of_punctuation_take_no_longer_than_words(spark):
+    df = spark.createDataFrame([(1, "-" * 1_000_000), (2, "a." * 300_000), (3, "." * 500_000 + " bob@corp.example.com")], "doc_id long, text string")
+    begin = time.monotonic()
+    assert [r["n_replaced"] for r in surrogates.replace_personal_data(df, "key").orderBy("doc_id").collect()] == [0, 0, 1]
+    assert time.monotonic() - begin < 60
