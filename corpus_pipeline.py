@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by made-up values."""
-    return _measured(surrogates.replace_personal_data(docs, key="replace this key in production"), docs)
+    return _measured(surrogates.replace_personal_data(docs, surrogates.session_key(spark)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
