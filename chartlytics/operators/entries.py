@@ -122,10 +122,11 @@ def derive_date_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_entries(documents: DataFrame) -> DataFrame:
+def typed_entries(documents: DataFrame, with_pos: bool = False) -> DataFrame:
     """Clean, typed entries of the given documents, keeping rows with a rank and a date.
 
-    The date is parsed once per document, before the explode.
+    The date is parsed once per document, before the explode. With `with_pos`,
+    pos is each entry's zero-based place in its document.
     """
     dated = documents.select(
         "chart",
@@ -143,8 +144,9 @@ def typed_entries(documents: DataFrame) -> DataFrame:
         *[json_int(F.col(f"e.{r}")).alias(r) for r in RANK_FIELDS],
         F.year("_day").alias("year"),
         F.month("_day").alias("month"),
+        "pos",
     )
-    return typed.where(F.col("this_week").isNotNull()).select(*ENTRIES_COLUMNS)
+    return typed.where(F.col("this_week").isNotNull()).select(*ENTRIES_COLUMNS, *(["pos"] if with_pos else []))
 
 
 def filter_valid_entries(files: DataFrame) -> DataFrame:

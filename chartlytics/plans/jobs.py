@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as entry_ops
 from chartlytics.operators import mart as mart_ops
-from chartlytics.operators import history, refresh, reports
+from chartlytics.operators import history, refresh, reports, versions
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
@@ -76,6 +76,10 @@ def chart_analytics_job(spark: SparkSession, root: str, out: str | None = None)
     return run_chart_analytics(spark, read_table(spark, root, "chart_files"), out)["entries"]
 
 
+VERSION = (
+    "chart_week date, song string, artist string, this_week int, last_week int, peak_position int, weeks_on_chart int, "
+    "valid_from timestamp, valid_to timestamp"
+)
 YEAR_END_SONG = "position int, song string, artist string, points bigint, weeks bigint, best_position int"
 
 
@@ -97,6 +101,36 @@ def year_end_charts_job(spark: SparkSession, root: str, out: str | None = None)
     return run_year_end_charts(spark, entries, out or work_path(spark, "year-end-charts"))
 
 
+def run_song_master(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Give every charted song one id and one spelling across all charts.
+
+    Writes <out>/songs (song_id, artist, song) and <out>/entries, the entries
+    table with song_id, replacing earlier ones. Returns every spelling with
+    its song and its number of entries.
+    """
+    entry_ops.typed_entries(entry_ops.current_documents(files), with_pos=True).write.mode("overwrite").parquet(f"{out}/spelled")
+    entries = spark.read.parquet(f"{out}/spelled")
+    versions.song_master(entries).write.mode("overwrite").parquet(f"{out}/songs")
+    songs = spark.read.parquet(f"{out}/songs")
+    identified = versions.with_song_ids(entries.drop("pos"), songs).drop("main_song", "main_artist")
+    identified.write.mode("overwrite").parquet(f"{out}/entries")
+    spellings = entries.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("entries"))
+    return versions.with_song_ids(spellings, songs).select("song", "artist", "song_id", "main_song", "main_artist", "entries")
+
+
+def song_master_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The spellings of all songs in the landed files under `root`."""
+    return run_song_master(spark, read_table(spark, root, "chart_files"), out or work_path(spark, "song-master"))
+
+
+def chart_version_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save every version of every chart week under `root`; a rerun on the same files saves the same rows."""
+    out = out or work_path(spark, "chart-versions")
+    versions.chart_version_history(read_table(spark, root, "chart_files")).write.mode("overwrite").partitionBy("chart").parquet(out)
+    saved = spark.read.schema("chart string, " + VERSION).parquet(out)
+    return saved.select("chart", *[c for c in saved.columns if c != "chart"])
+
+
 EXTENDED_REPORTS = [
     "longest_running_songs",
     "multi_decade_number_ones",
