@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from chartlytics.llm.token_counts import PairMerger
-from chartlytics.llm.vocabulary import ChunkValues, Vocabulary, chunks, read_ranks
+from chartlytics.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_ranks
 from chartlytics.llm.words import slices
 
 #: State of a piece after each contraction: one row per token, which knows its right neighbour.
@@ -64,6 +65,10 @@ GROUP BY text ORDER BY text
 PIECES_PER_QUERY = 40_000
 LONGEST_IN_QUERY = 64
 
+#: First bytes of characters that are surely no white space. Some that begin with 0xC2 or 0xE1 to 0xE3 are.
+_BEGINS_WORD = np.zeros(256, bool)
+_BEGINS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+
 
 class Codec:
     """Encodes pieces and decodes ids in one in-memory database."""
@@ -72,9 +77,13 @@ class Codec:
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         left, right, rank, merged = (np.array(x, np.int32) for x in zip(*vocabulary.merges))
         merges = pa.table({"left_id": left, "right_id": right, "rank": rank, "id": merged})
-        tokens = pa.table({"id": pa.array(list(vocabulary.tokens), pa.int32()), "token": list(vocabulary.tokens.values())})
+        # An enumeration moves a small number for each token, not its bytes. It holds texts, so every byte is a character.
+        texts = [token.decode("latin-1") for token in vocabulary.tokens.values()]
         self._create("merges", merges)
-        self._create("vocabulary", tokens)
+        self._create("token_texts", pa.table({"id": pa.array(list(vocabulary.tokens), pa.int32()), "token": texts}))
+        self._db.execute("CREATE TYPE token AS ENUM (SELECT DISTINCT token FROM token_texts)")
+        self._db.execute("CREATE TABLE vocabulary AS SELECT id, token::token AS token FROM token_texts")
+        self._db.execute("DROP TABLE token_texts")
         self._whole = {token: np.int32(i).tobytes() for i, token in vocabulary.tokens.items()}
         self._bytes = np.array(vocabulary.byte_ids(), np.int32)
         self._long = PairMerger(vocabulary)
@@ -127,7 +136,9 @@ class Codec:
         rows = pa.table({"text": text, "pos": np.arange(len(flat), dtype=np.int32), "id": flat})
         found = self._query(DECODE_SQL, "ids", rows)
         tokens = found.column("tokens").combine_chunks()
-        data = tokens.flatten().cast(pa.large_binary())
+        coded = tokens.flatten()
+        as_bytes = [token.encode("latin-1") for token in coded.dictionary.to_pylist()]
+        data = pa.array(as_bytes, pa.large_binary()).take(coded.indices)
         ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
         at = ends[np.concatenate(([0], np.cumsum(tokens.value_lengths())))] - ends[0] if len(tokens) else np.zeros(1, np.int64)
         lengths = np.zeros(len(ids), np.int64)
@@ -139,12 +150,54 @@ class Codec:
         return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, offsets, raw.slice(int(ends[0])) if raw else pa.py_buffer(b"")])
 
 
-def _chunk_ids(codec: Codec):
-    def ids(chunk_pieces: list[list[bytes]]) -> list[bytes]:
-        found = codec.encode(list({piece for pieces in chunk_pieces for piece in pieces}))
-        return [b"".join(map(found.__getitem__, pieces)) for pieces in chunk_pieces]
+def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before spaces that a word follows; no piece of SPLIT_PATTERN crosses such a cut.
 
-    return ids
+    Returns the bytes of all chunks and, for each text and the end, the number
+    of chunks before it. Null and empty texts have none.
+    """
+    binary = texts.cast(pa.large_string()).fill_null("").cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    at = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1] if len(binary) else np.zeros(1, np.int64)
+    raw = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if at[-1] > at[0] else np.zeros(0, np.uint8)
+    at = at - at[0]
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[: len(raw) - 1] = (raw[:-1] == 0x20) & _BEGINS_WORD[raw[1:]]
+    cut[at[1:] - 1] = False  # a text's last space has no word behind it
+    cut[at] = True
+    edges = np.flatnonzero(cut)
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(raw)])
+    return chunks, np.searchsorted(edges, at)
+
+
+class TextIds:
+    """Token ids of whole texts. Those of pieces, and of chunks of several pieces, are kept while there is room."""
+
+    def __init__(self, codec: Codec, room: int = 600_000):
+        self._codec = codec
+        self._room = room
+        self._known: dict[bytes, bytes] = {}
+        self._pieces = regex.compile(SPLIT_PATTERN).findall
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        split = [[piece.encode() for piece in self._pieces(chunk.decode())] for chunk in chunks]
+        known = self._known
+        known.update(self._codec.encode(list(set().union(*split).difference(known))))
+        known.update((chunk, b"".join(map(known.__getitem__, pieces))) for chunk, pieces in zip(chunks, split) if len(pieces) > 1)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        chunks, first = cut_texts(texts)
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self._known) > self._room:
+            self._known.clear()
+        self._learn([chunk for chunk in distinct if chunk not in self._known])
+        ids = [self._known[chunk] for chunk in distinct]
+        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4))).astype(np.int32)
+        by_chunk = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32()))
+        in_order = by_chunk.take(coded.indices)
+        before = np.concatenate(([0], np.cumsum(in_order.value_lengths())))
+        return pa.ListArray.from_arrays(before[first].astype(np.int32), in_order.flatten())
 
 
 def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -152,15 +205,10 @@ def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
 
 
 def _encoder(codec: Codec, text_col: str, ids_col: str):
-    values = ChunkValues(_chunk_ids(codec), room=600_000)
+    texts = TextIds(codec)
 
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [chunks(text or "") for text in part.column(text_col).to_pylist()]
-        values.fill(texts)
-        ids = [b"".join(values.of(text)) for text in texts]
-        offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
-        flat = np.frombuffer(b"".join(ids), "<i4")
-        return _with_column(part, ids_col, pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32())))
+        return _with_column(part, ids_col, texts.encode(part.column(text_col)))
 
     return encode
 

@@ -63,6 +63,20 @@ def test_codec_equals_the_library_and_restores_texts(docs, folder):
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in token_codec.decode_ids(encoded, path).collect())
 
 
+def test_texts_are_cut_where_no_piece_crosses(folder):
+    ranks = vocabulary.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding(
+        "own", pat_str=vocabulary.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in ranks.tokens.items()}, special_tokens={}
+    )
+    made = texts(5000)
+    column = pa.array(["before ", *made, " after"]).slice(1, len(made))
+    codec = token_codec.Codec(ranks)
+    ids = token_codec.TextIds(codec, room=50).encode(column)
+    assert ids.to_pylist() == [library.encode_ordinary(text or "") for text in made]
+    assert codec.decode(ids).to_pylist() == [(text or "").encode() for text in made]
+    assert token_codec.TextIds(codec).encode(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_packing_places_every_token_once(docs, folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     library, capacity = Tokenizer.from_file(path), 64
