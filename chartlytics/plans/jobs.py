@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as entry_ops
 from chartlytics.operators import mart as mart_ops
-from chartlytics.operators import history, refresh, reports, versions
+from chartlytics.operators import credits, history, refresh, reports, versions
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
@@ -101,6 +101,24 @@ def year_end_charts_job(spark: SparkSession, root: str, out: str | None = None)
     return run_year_end_charts(spark, entries, out or work_path(spark, "year-end-charts"))
 
 
+def run_artist_credits(spark: SparkSession, entries: DataFrame, out: str) -> DataFrame:
+    """Resolve joint credits into single artists and count each one's entries as lead and as guest.
+
+    Writes <out>/credits, each credit with its entries and songs, and
+    <out>/roles, which artists each credit stands for and whether they lead it.
+    """
+    credits.credit_totals(entries).write.mode("overwrite").parquet(f"{out}/credits")
+    totals = spark.read.parquet(f"{out}/credits")
+    credits.credit_roles(totals).write.mode("overwrite").parquet(f"{out}/roles")
+    return credits.artist_credits(totals, spark.read.parquet(f"{out}/roles"))
+
+
+def artist_credits_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The artists behind the credits of the landed files under `root`."""
+    entries = entry_ops.entries_table(read_table(spark, root, "chart_files"))
+    return run_artist_credits(spark, entries, out or work_path(spark, "artist-credits"))
+
+
 def run_song_master(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     """Give every charted song one id and one spelling across all charts.
 

@@ -61,6 +61,7 @@ QUERIES = [
     "song_chart_runs",
     "missing_chart_weeks",
     "chart_turnover",
+    "artist_credits_job",
     "weekly_number_ones",
     "distinct_number_ones",
     "parse_track_responses",
