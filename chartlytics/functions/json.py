@@ -56,3 +56,17 @@ def parse_single_object(text: Column) -> Column:
     single = (F.try_variant_get(parts, "$[1]", "string") == "end") & F.variant_get(parts, "$[2]", "variant").isNull()
     is_object = F.try_variant_get(parts, "$[0]", "struct<data:variant>").isNotNull()  # reads one key at most
     return F.when(single & is_object, F.variant_get(parts, "$[0]", "variant"))
+
+
+def json_type(v: Column) -> Column:
+    """The JSON type of a value: string, number, boolean, null, array, object, or 'missing' where there is none."""
+    kind = F.schema_of_variant(v)
+    return (
+        F.when(v.isNull(), "missing")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .otherwise("number")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartlytics.operators import archive as archive_ops
 from chartlytics.operators import entries as entry_ops
 from chartlytics.operators import mart as mart_ops
-from chartlytics.operators import credits, history, refresh, reports, versions
+from chartlytics.operators import credits, history, refresh, reports, schema_gate, versions
 from chartlytics.schemas import DOCUMENT_DDL, ENTRIES
 from chartlytics.session import work_path
 from chartlytics.sinks import files as sinks
@@ -80,6 +80,7 @@ VERSION = (
     "chart_week date, song string, artist string, this_week int, last_week int, peak_position int, weeks_on_chart int, "
     "valid_from timestamp, valid_to timestamp"
 )
+CHECKED_FILE = "source_file string, chart string, content string, faults array<struct<pos int, field string, found string>>"
 YEAR_END_SONG = "position int, song string, artist string, points bigint, weeks bigint, best_position int"
 
 
@@ -101,6 +102,25 @@ def year_end_charts_job(spark: SparkSession, root: str, out: str | None = None)
     return run_year_end_charts(spark, entries, out or work_path(spark, "year-end-charts"))
 
 
+def run_chart_schema_gate(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Let only landed files through that keep the published schema, and list each fault of the others.
+
+    Writes all files once, their texts unchanged: clean ones under
+    <out>/verdict=accepted, the others under <out>/verdict=quarantined.
+    Returns one row per fault: source_file, pos, field, chart, found.
+    """
+    checked = schema_gate.checked_files(files)
+    verdict = F.when(F.size("faults") == 0, "accepted").otherwise("quarantined")
+    checked.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict").parquet(out)
+    saved = spark.read.schema(f"{CHECKED_FILE}, verdict string").parquet(out).where("verdict = 'quarantined'")
+    return saved.select("source_file", "chart", F.inline("faults")).select("source_file", "pos", "field", "chart", "found")
+
+
+def chart_schema_gate_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The faults of the landed files under `root`."""
+    return run_chart_schema_gate(spark, read_table(spark, root, "chart_files"), out or work_path(spark, "chart-schema-gate"))
+
+
 def run_artist_credits(spark: SparkSession, entries: DataFrame, out: str) -> DataFrame:
     """Resolve joint credits into single artists and count each one's entries as lead and as guest.
 
