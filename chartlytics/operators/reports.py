@@ -246,18 +246,13 @@ def missing_chart_weeks(entries: DataFrame) -> DataFrame:
 
     The expected weeks of a chart are every seventh day from its first chart
     week to its last; a week is missing when no current capture has entries
-    for it. The expected weeks per chart are bounded by the calendar.
+    for it. The weeks of a chart are bounded by the calendar, so they fit one row.
     Columns: chart, date (yyyy-MM-dd).
     """
-    present = _chart_days(entries).select("chart", "_day").distinct()
-    spans = present.groupBy("chart").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
-    expected = spans.select(
-        "chart",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("_day"),
-    )
-    return expected.join(present, ["chart", "_day"], "left_anti").select(
-        "chart", F.date_format("_day", "yyyy-MM-dd").alias("date")
-    )
+    present = _chart_days(entries).groupBy("chart").agg(F.collect_set("_day").alias("_days"))
+    expected = F.sequence(F.array_min("_days"), F.array_max("_days"), F.expr("INTERVAL 7 DAYS"))
+    missing = present.select("chart", F.explode(F.array_except(expected, "_days")).alias("_day"))
+    return missing.select("chart", F.date_format("_day", "yyyy-MM-dd").alias("date"))
 
 
 def chart_turnover(entries: DataFrame) -> DataFrame:

@@ -333,7 +333,7 @@ def run_page_ingest(spark: SparkSession, pages: DataFrame, archive: DataFrame, o
         )
     )
     merged = archive_ops.merge_captures(archive, incoming)
-    merged.write.mode("overwrite").partitionBy("chart").parquet(f"{out}/archive")
+    sinks.write_archive_weeks(merged, f"{out}/archive")
     saved = spark.read.schema(ARCHIVE_ROWS).parquet(f"{out}/archive").select("chart", "date", "data")
     sinks.write_chart_documents(saved, f"{out}/documents")
     sinks.export_date_index(saved, f"{out}/index")

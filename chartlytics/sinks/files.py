@@ -125,9 +125,15 @@ def export_date_index(archive: DataFrame, out: str) -> None:
     lines.write.mode("overwrite").partitionBy("chart").text(out)
 
 
+def write_archive_weeks(archive: DataFrame, out: str) -> None:
+    """Save chart weeks in a folder for each chart, with one file at most for each of its decades."""
+    by_decade = archive.repartition("chart", F.substring("date", 1, 3))
+    by_decade.write.mode("overwrite").partitionBy("chart").parquet(out)
+
+
 def write_archive(archive: DataFrame, out: str) -> None:
     """Save the archive as Parquet under <out>/archive and its date index under <out>/index."""
-    archive.write.mode("overwrite").partitionBy("chart").parquet(f"{out}/archive")
+    write_archive_weeks(archive, f"{out}/archive")
     archive.select("chart", "date").distinct().write.mode("overwrite").parquet(f"{out}/index")
 
 

@@ -128,3 +128,14 @@ def test_dimension_and_fact_loads(spark, scratch):
         tables.load_number_one_facts(
             spark, spark.createDataFrame([(3, "c", "f", 1), (2, "c", "g", 1)], fact_schema), facts)
     assert sorted(r.id for r in spark.read.parquet(facts).collect()) == [1, 2]
+
+
+def test_archive_has_few_files_for_each_chart(spark, scratch):
+    weeks = [(chart, f"{year}-01-0{day}") for chart in ("pop", "rock") for year in range(1985, 2005) for day in range(1, 8)]
+    archive = spark.createDataFrame(weeks + weeks[:3], "chart string, date string").repartition(16)
+    sinks.write_archive(archive, scratch)
+    saved = spark.read.parquet(f"{scratch}/archive").select("chart", "date").collect()
+    assert sorted(map(tuple, saved)) == sorted(weeks + weeks[:3])
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/index").collect())) == sorted(weeks)
+    for chart in ("pop", "rock"):
+        assert len(data_files(f"{scratch}/archive/chart={chart}", ".parquet")) <= 3  # three decades
