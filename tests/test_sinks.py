@@ -35,6 +35,19 @@ def test_csv_round_trip_keeps_quotes(spark, scratch):
     assert '"a ""b"", c"' in text and "Ünïcödé" in text
 
 
+def test_one_csv_file_is_written_by_many_tasks(spark, scratch):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", r"""if(id % 7 = 0, 'a\n"b", c', 'é') as name""")
+    context = spark.sparkContext
+    context.setJobGroup("csv", "")
+    sinks.write_csv(rows, f"{scratch}/csv")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("csv") for stage in tracker.getJobInfo(job).stageIds]
+    assert [stage.numTasks for stage in stages].count(4) == 2  # rows are encoded, then copied to their places
+    assert len(data_files(f"{scratch}/csv", ".csv")) == 1
+    assert exports.read_csv(spark, f"{scratch}/csv", "id bigint, name string").orderBy("id").collect() == rows.collect()
+
+
 def test_parquet_overwrite(spark, scratch):
     entries = entry_ops.entries_table(dirty_landing().frame(spark))
     out = os.path.join(scratch, "pq")
