@@ -20,13 +20,15 @@ def year_end_charts(entries: DataFrame) -> DataFrame:
     by its best entry. Equal points are ordered by song, then artist.
     Columns: chart, year, position, song, artist, points, weeks, best_position.
     """
-    length = F.count(F.lit(1)).over(Window.partitionBy("source_file"))
-    earning = entries.withColumn("_length", length).where(F.col("this_week").between(1, F.col("_length")))
-    weekly = earning.groupBy("chart", "year", "source_file", *_SONG).agg(F.min("this_week").alias("best"), F.first("_length").alias("length"))
-    yearly = weekly.groupBy("chart", "year", *_SONG).agg(
-        F.sum(F.col("length") + 1 - F.col("best")).alias("points"),
+    # A document has a few hundred entries; sorted, the best entry of a song is the first.
+    song = ["chart", "year", *_SONG]
+    documents = entries.groupBy("source_file").agg(F.sort_array(F.collect_list(F.struct(*song, "this_week"))).alias("all"))
+    ranked = documents.select(F.size("all").alias("length"), F.filter("all", lambda e: e["this_week"].between(1, F.size("all"))).alias("e"))
+    first = F.filter("e", lambda e, i: (i == 0) | ~F.get("e", i - 1).dropFields("this_week").eqNullSafe(e.dropFields("this_week")))
+    yearly = ranked.select("length", F.inline(first)).groupBy(*song).agg(
+        F.sum(F.col("length") + 1 - F.col("this_week")).cast("bigint").alias("points"),
         F.count(F.lit(1)).alias("weeks"),
-        F.min("best").alias("best_position"),
+        F.min("this_week").alias("best_position"),
     )
     # A chart has some thousand songs a year at most.
     order = Window.partitionBy("chart", "year").orderBy(F.desc("points"), *_SONG)

@@ -112,3 +112,9 @@ def test_song_survival_by_decade(table):
             survival *= 1 - ended / at_risk
             want[chart, decade, weeks] = (at_risk, ended, pytest.approx(survival))
     assert {tuple(r)[:3]: tuple(r)[3:] for r in history.song_survival_by_decade(df).collect()} == want
+
+
+def test_year_end_charts_sort_no_entries_to_count_them(spark):
+    none = spark.createDataFrame([], ENTRIES)
+    plan = history.year_end_charts(none)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1  # the one that numbers the positions
