@@ -14,16 +14,24 @@ def _song_key() -> list[Column]:
     return [F.lower("song").alias("_song"), F.lower("artist").alias("_artist")]
 
 
-def song_master(entries: DataFrame) -> DataFrame:
+def song_spellings(entries: DataFrame) -> DataFrame:
+    """Every exact spelling of a song, with its number of entries and the place of its first.
+
+    Entries come with their pos; the first is the earliest by date folder,
+    chart, path and place. Columns: song, artist, entries, first.
+    """
+    place = F.struct(date_folder(F.col("source_file")).alias("week"), "chart", "source_file", "pos")
+    return entries.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("entries"), F.min(place).alias("first"))
+
+
+def song_master(spellings: DataFrame) -> DataFrame:
     """Each song once, under its first spelling, numbered from 1 in artist, song order.
 
-    Entries with their pos are the same song when song and artist match in
-    lower case. The first spelling is that of the earliest entry by date
-    folder, chart, path and place. Columns: song_id, artist, song.
+    Spellings are the same song when song and artist match in lower case.
+    Columns: song_id, artist, song.
     """
-    first = F.min_by(F.struct("artist", "song"), F.struct(date_folder(F.col("source_file")), "chart", "source_file", "pos"))
-    songs = entries.groupBy(*_song_key()).agg(first.alias("_main")).select("_main.*")
-    return sequence_ids(songs, ["artist", "song"], "song_id")
+    main = F.min_by(F.struct("artist", "song"), "first").alias("_main")
+    return sequence_ids(spellings.groupBy(*_song_key()).agg(main).select("_main.*"), ["artist", "song"], "song_id")
 
 
 def with_song_ids(rows: DataFrame, master: DataFrame) -> DataFrame:

@@ -146,13 +146,14 @@ def run_song_master(spark: SparkSession, files: DataFrame, out: str) -> DataFram
     table with song_id, replacing earlier ones. Returns every spelling with
     its song and its number of entries.
     """
-    entry_ops.typed_entries(entry_ops.current_documents(files), with_pos=True).write.mode("overwrite").parquet(f"{out}/spelled")
+    entry_ops.typed_entries(entry_ops.current_typed_documents(files), with_pos=True).write.mode("overwrite").parquet(f"{out}/spelled")
     entries = spark.read.parquet(f"{out}/spelled")
-    versions.song_master(entries).write.mode("overwrite").parquet(f"{out}/songs")
+    versions.song_spellings(entries).write.mode("overwrite").parquet(f"{out}/spellings")
+    spellings = spark.read.parquet(f"{out}/spellings")
+    versions.song_master(spellings).write.mode("overwrite").parquet(f"{out}/songs")
     songs = spark.read.parquet(f"{out}/songs")
     identified = versions.with_song_ids(entries.drop("pos"), songs).drop("main_song", "main_artist")
     identified.write.mode("overwrite").parquet(f"{out}/entries")
-    spellings = entries.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("entries"))
     return versions.with_song_ids(spellings, songs).select("song", "artist", "song_id", "main_song", "main_artist", "entries")
 
 

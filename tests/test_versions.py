@@ -25,6 +25,8 @@ def test_spellings_share_one_id(spark, scratch):
         saved = spark.read.parquet(f"{scratch}/entries")
         assert saved.drop("song_id").exceptAll(entries_table(files)).isEmpty() and saved.count() == 7
         assert spark.read.parquet(f"{scratch}/songs").count() == 3
+        spellings = spark.read.parquet(f"{scratch}/spellings")  # songs are found among these, not among all entries
+        assert {tuple(r) for r in spellings.select("song", "artist", "entries").collect()} == {(r[0], r[1], r[5]) for r in found}
 
 
 def test_any_past_state_can_be_read_back(spark):
