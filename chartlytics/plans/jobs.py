@@ -146,7 +146,8 @@ def run_song_master(spark: SparkSession, files: DataFrame, out: str) -> DataFram
     table with song_id, replacing earlier ones. Returns every spelling with
     its song and its number of entries.
     """
-    entry_ops.typed_entries(entry_ops.current_typed_documents(files), with_pos=True).write.mode("overwrite").parquet(f"{out}/spelled")
+    spelled = entry_ops.typed_entries(entry_ops.current_typed_documents(files), with_pos=True, typed=True)
+    spelled.write.mode("overwrite").parquet(f"{out}/spelled")
     entries = spark.read.parquet(f"{out}/spelled")
     versions.song_spellings(entries).write.mode("overwrite").parquet(f"{out}/spellings")
     spellings = spark.read.parquet(f"{out}/spellings")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlytics.operators.entries import current_documents, typed_documents, typed_entries
+from chartlytics.operators.entries import typed_entries, current_documents
 from chartlytics.streaming.capture_log import (
     compact_log,
     epoch_writer,
@@ -35,7 +35,7 @@ def batch_captures(batch: DataFrame) -> DataFrame:
     docs = current_documents(batch)
     keys = docs.select("chart", "week", "landed_at", "source_file")
     counts = (
-        typed_entries(typed_documents(docs))
+        typed_entries(docs)
         .groupBy("source_file", "artist")
         .agg(F.count(F.lit(1)).alias("appearances"))
     )
