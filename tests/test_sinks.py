@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import dirty_landing
 from chartlytics.operators import entries as entry_ops
@@ -48,6 +49,27 @@ def test_one_csv_file_is_written_by_many_tasks(spark, scratch):
     assert exports.read_csv(spark, f"{scratch}/csv", "id bigint, name string").orderBy("id").collect() == rows.collect()
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, scratch):
+    # Names made up for this test: quotes, and fields over several lines.
+    plain = spark.range(0, 3000, 1, 4).selectExpr("id", r"""if(id % 7 = 0, 'a "b", c', if(id % 5 = 0, null, 'é')) as name""", "cast(id as int) as n")
+    broken = plain.selectExpr("id", r"""if(id % 11 < 2, concat('x\n\n"', id, '"\n,"\n\r\n.'), name) as name""", "n")
+    settings = {"spark.sql.files.maxPartitionBytes": "4000b", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for name, rows in (("plain", plain), ("broken", broken)):
+            sinks.write_csv(rows, f"{scratch}/{name}")
+            back = exports.read_csv(spark, f"{scratch}/{name}", rows.schema)
+            assert back.dtypes == rows.dtypes
+            assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+            spread = back.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+            assert len(spread) > 3 and max(row["count"] for row in spread) < 1500
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_parquet_overwrite(spark, scratch):
     entries = entry_ops.entries_table(dirty_landing().frame(spark))
     out = os.path.join(scratch, "pq")
