@@ -73,6 +73,24 @@ def test_stream_from_folder_matches_batch(spark, scratch):
     assert current == batch == {"2020-01-04": ["Fixed"], "2020-01-11": ["B"]}
 
 
+def test_mounted_folder_is_listed_by_tasks_and_gives_what_other_stores_give(spark, scratch):
+    lz = dirty_landing()
+    lz.land("folk+ee é", "2020-01-04", "")
+    materialize(lz, scratch)
+    for name in (".partial.json", "_partial.json", "notes.txt"):  # made up for this test; hidden and other files are not read
+        with open(os.path.join(scratch, "landing/folk+ee é/2020-01-04", name), "w") as file:
+            file.write("{}")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landed.link./in", f"file://{scratch}")
+    for with_empty in (True, False):
+        mounted = read_landing_folder(spark, f"{scratch}/landing", with_empty=with_empty)
+        stored = read_landing_folder(spark, "viewfs://landed/in/landing", with_empty=with_empty)
+        assert mounted.inputFiles() == [] != stored.inputFiles()  # the driver keeps no list of a mounted folder's files
+        assert mounted.dtypes == stored.dtypes
+        fields = ["chart", "substring_index(path, '/', -4)", "if(length > 0, landed_at, null)", "length", "content", "week"]
+        rows = [Counter(map(tuple, files.selectExpr(*fields).collect())) for files in (mounted, stored)]
+        assert rows[0] == rows[1] and any(row[3] == 0 for row in rows[0]) == with_empty
+
+
 def test_every_file_of_a_folder_is_accounted_for(spark, scratch):
     # Files made up for this test, with names and contents that are hard to pass on unchanged.
     lz = dirty_landing()
